@@ -143,15 +143,13 @@ def match_decisions_by_borough(spark: SparkSession, tables_dir: str) -> DataFram
     """Per normalised borough (NULL included): records, pairs and pairs per decision."""
     keyed = zone_match_keys(spark, tables_dir)
     records = keyed.groupBy("borough_norm").agg(F.count(F.lit(1)).alias("records"))
-    decided = pairs_from_keys(keyed).groupBy(F.col("borough").alias("borough_norm")).agg(
+    decided = pairs_from_keys(keyed).groupBy(F.col("borough").alias("__pair_borough")).agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count_if(F.col("decision") == "AUTO_MERGE").alias("auto_merge"),
         F.count_if(F.col("decision") == "STEWARD_REVIEW").alias("steward_review"),
         F.count_if(F.col("decision") == "REJECT").alias("reject"),
     )
-    joined = records.join(decided, records.borough_norm.eqNullSafe(decided.borough_norm), "left").drop(
-        decided.borough_norm
-    )
+    joined = records.join(decided, F.col("borough_norm").eqNullSafe(F.col("__pair_borough")), "left")
     return joined.select(
         "borough_norm",
         F.col("records").cast("long").alias("records"),

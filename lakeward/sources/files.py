@@ -15,18 +15,22 @@ from pyspark.sql.types import StructType
 SUPPORTED_FEED_FORMATS = ("csv", "parquet")
 
 # CSV options that make a write/read round trip lossless: NULL is an empty unquoted field, the
-# empty string is a quoted empty field, white space is kept, quotes are doubled (RFC 4180).
+# empty string is a quoted empty field (Spark's default on write), white space is kept, quotes
+# are doubled (RFC 4180).
 CSV_EXCHANGE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "encoding": "UTF-8",
 }
+# On read Spark compares every parsed field with ``nullValue``; the parser hands back
+# ``nullValue`` for an unquoted empty field and ``emptyValue`` for a quoted one. A NUL marker
+# keeps the two apart, so only the unquoted empty field becomes NULL.
+CSV_READ_NULL_MARKER = "\u0000"
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +45,12 @@ def read_csv(
     header: bool = True,
 ) -> DataFrame:
     """Read CSV with a declared schema (preferred) or, when none is given, every column as text."""
-    reader = spark.read.options(**CSV_EXCHANGE_OPTIONS).option("header", str(header).lower())
+    reader = (
+        spark.read.options(**CSV_EXCHANGE_OPTIONS)
+        .option("header", str(header).lower())
+        .option("nullValue", CSV_READ_NULL_MARKER)
+        .option("emptyValue", "")
+    )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     return reader.csv(path)
