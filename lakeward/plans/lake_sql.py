@@ -43,7 +43,7 @@ RULES = (
     "tolls_amount_non_negative", "extra_non_negative", "passenger_count_range", "ratecode_range",
 )
 ALL_PASS = " AND ".join(RULES)
-FAILED_LIST = "list_filter([" + ", ".join(f"CASE WHEN NOT {r} THEN '{r}' END" for r in RULES) + "], x -> x IS NOT NULL)"
+FAILED_LIST = "list_filter([" + ", ".join(f"CASE WHEN NOT {r} THEN '{r}' END" for r in RULES) + "], lambda x: x IS NOT NULL)"
 YELLOW_FLAGS = _flags("tpep_pickup_datetime", "tpep_dropoff_datetime")
 VALIDATED_YELLOW = _validated("yellow_trips", "tpep_pickup_datetime", "tpep_dropoff_datetime")
 VALIDATED_GREEN = _validated("green_trips", "lpep_pickup_datetime", "lpep_dropoff_datetime")

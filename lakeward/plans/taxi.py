@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from lakeward.operators.quality import (
     Rule,
@@ -123,3 +124,37 @@ def flag_trips(df: DataFrame, **candidates) -> tuple[DataFrame, list[str]]:
     rules = trip_rules(df, **candidates)
     names = [r.name for r in rules]
     return failed_rules(flag_rows(df, rules), names), names
+
+
+# Declared schemas of the delivered files, used where a reader must not infer (streams, CSV).
+YELLOW_SCHEMA = StructType(
+    [
+        StructField("VendorID", LongType()),
+        StructField("tpep_pickup_datetime", TimestampType()),
+        StructField("tpep_dropoff_datetime", TimestampType()),
+        StructField("passenger_count", DoubleType()),
+        StructField("trip_distance", DoubleType()),
+        StructField("RatecodeID", DoubleType()),
+        StructField("store_and_fwd_flag", StringType()),
+        StructField("PULocationID", LongType()),
+        StructField("DOLocationID", LongType()),
+        StructField("payment_type", LongType()),
+        *[
+            StructField(c, DoubleType())
+            for c in (
+                "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+                "total_amount", "congestion_surcharge", "Airport_fee",
+            )
+        ],
+    ]
+)
+ZONE_FEED_SCHEMA = StructType(
+    [
+        StructField("location_id", LongType()),
+        StructField("borough", StringType()),
+        StructField("zone_name", StringType()),
+        StructField("service_zone", StringType()),
+        StructField("ingested_at", TimestampType()),
+        StructField("run_id", StringType()),
+    ]
+)
