@@ -484,13 +484,14 @@ def replay(
     candidates = run_candidates(feed, runs)
     dq = feed_checks(candidates)
     ok_runs = assert_results(dq).where(F.col("ok")).select("run_id")
-    applied = runs.join(ok_runs, "run_id").select("run_id", "instant").checkpoint()
-    applied_cands = candidates.join(applied.select("run_id"), "run_id").checkpoint()
+    # Candidates of the runs that pass their checks: the only input every later step reads.
+    applied_cands = candidates.join(ok_runs, "run_id").checkpoint()
+    applied = applied_cands.groupBy("run_id").agg(F.max("instant").alias("instant"))
     if actions is None:
         actions = spark.createDataFrame(
             [], "entity_name string, run_id string, action string, actor string, acted_at timestamp, note string"
         )
-    effective = effective_actions(actions, applied, entity).checkpoint()
+    effective = effective_actions(actions, applied, entity)
     rollbacks = (
         effective.where(F.col("action") == "ROLLBACK")
         .select("run_id", F.unix_micros("acted_at").alias("acted_us"))
@@ -508,10 +509,11 @@ def replay(
             segment = segment.where(F.col("instant") > F.timestamp_micros(F.lit(lower)))
         if step is not None:
             segment = segment.where(F.col("instant") <= F.timestamp_micros(F.lit(step["acted_us"])))
-        classified = classify(dim, segment).checkpoint()
+        classified = classify(dim, segment)
         audits.append(change_audit(classified, actor))
-        dim = dimension_after(dim, classified, actor).checkpoint()
+        dim = dimension_after(dim, classified, actor)
         if step is not None:
+            # The dimension after a rollback is the base of everything that follows: cut here.
             dim = rollback_rows(dim, step["run_id"], rolled_back).checkpoint()
             rolled_back.append(step["run_id"])
             lower = step["acted_us"]
