@@ -44,6 +44,23 @@ def latest_state(feed: DataFrame) -> DataFrame:
     return pick_latest(rows, F.col("__run_start"))
 
 
+def upsert_latest_state(state: DataFrame, delivery: DataFrame, run_starts: DataFrame) -> DataFrame:
+    """Merge one delivery into the keyed state table: update matched keys, insert new ones.
+
+    ``run_starts`` has ``run_id, run_start`` for every run in either input, so a late row of
+    an older run never overrides a newer run's row. Merging runs one at a time in order gives
+    the same table as :func:`latest_state` over all of them.
+    """
+    current = state.select(
+        KEY, *ATTRS, "hashdiff", F.col("last_run_id").alias("run_id"), F.col("last_ingested_at").alias("ingested_at")
+    )
+    incoming = trimmed_and_hashed(delivery.where(F.col(KEY).isNotNull())).select(
+        KEY, *ATTRS, "hashdiff", "run_id", "ingested_at"
+    )
+    rows = current.unionByName(incoming).join(run_starts.select("run_id", F.col("run_start").alias("__run_start")), "run_id")
+    return pick_latest(rows, F.col("__run_start"))
+
+
 def pick_latest(rows: DataFrame, run_start: Column) -> DataFrame:
     """Per key, the preferred row of ``rows`` (trimmed and hashed, with their run's start)."""
     sort_key = [

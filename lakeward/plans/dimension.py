@@ -66,8 +66,15 @@ def dimension_state(
 
 
 def apply_zone_scd2_runs(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
-    """The type 2 dimension after applying every passing run in order, without steward actions."""
-    return dimension_state(spark, tables_dir, with_actions=False, ctx=ctx).dimension
+    """The type 2 dimension after applying every passing run in order, without steward actions.
+
+    Writes the dimension with its PROPOSED version-control rows and change audit, and returns
+    the written dimension.
+    """
+    state = dimension_state(spark, tables_dir, with_actions=False, ctx=ctx)
+    folder = new_run_folder(spark, "apply_zone_scd2_runs")
+    write_dimension_state(state, folder)
+    return spark.read.parquet(f"{folder}/zone_dim_scd2")
 
 
 def _resolve_run(state: scd2.DimensionState, run_id: str | None) -> str | None:

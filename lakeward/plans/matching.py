@@ -77,19 +77,13 @@ def golden_zone_master(spark: SparkSession, tables_dir: str, ctx: RunContext = D
     return golden_from_keys(zone_match_keys(spark, tables_dir), ctx)
 
 
-def zone_match_audit(
-    spark: SparkSession,
-    tables_dir: str,
-    ctx: RunContext = DEFAULT_CTX,
-    high: float = taxi.HIGH_CONFIDENCE,
-    med: float = taxi.MEDIUM_CONFIDENCE,
+def match_audit(
+    keyed: DataFrame, pairs: DataFrame, ctx: RunContext, high: float = taxi.HIGH_CONFIDENCE, med: float = taxi.MEDIUM_CONFIDENCE
 ) -> DataFrame:
-    """One row: records read, pairs compared, pairs per decision and the thresholds.
+    """One audit row: records read, pairs compared, pairs per decision and the thresholds.
 
     Records and pairs are unioned and counted in a single aggregation.
     """
-    keyed = zone_match_keys(spark, tables_dir)
-    pairs = pairs_from_keys(keyed, high, med)
     both = keyed.select(F.lit(True).alias("is_record"), F.lit(None).cast("string").alias("decision")).unionByName(
         pairs.select(F.lit(False).alias("is_record"), "decision")
     )
@@ -109,6 +103,18 @@ def zone_match_audit(
     )
 
 
+def zone_match_audit(
+    spark: SparkSession,
+    tables_dir: str,
+    ctx: RunContext = DEFAULT_CTX,
+    high: float = taxi.HIGH_CONFIDENCE,
+    med: float = taxi.MEDIUM_CONFIDENCE,
+) -> DataFrame:
+    """One-row audit of a matching run."""
+    keyed = zone_match_keys(spark, tables_dir)
+    return match_audit(keyed, pairs_from_keys(keyed, high, med), ctx, high, med)
+
+
 MDM_SCORECARD_LABELS = {
     "domain": "taxi_zones",
     "metric": "duplicate_candidates_rate",
@@ -119,9 +125,8 @@ MDM_SCORECARD_LABELS = {
 }
 
 
-def mdm_scorecard(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
-    """Master-data scorecard row: matching counts with fixed governance labels."""
-    audit = zone_match_audit(spark, tables_dir, ctx)
+def scorecard_row(audit: DataFrame, ctx: RunContext) -> DataFrame:
+    """The master-data scorecard row for a matching audit row."""
     rate = F.try_divide(
         (F.col("auto_merge_pairs") + F.col("steward_review_pairs")).cast("double"),
         F.col("total_pairs_compared").cast("double"),
@@ -139,6 +144,11 @@ def mdm_scorecard(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAUL
     )
 
 
+def mdm_scorecard(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
+    """Master-data scorecard row: matching counts with fixed governance labels."""
+    return scorecard_row(zone_match_audit(spark, tables_dir, ctx), ctx)
+
+
 def match_decisions_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per normalised borough (NULL included): records, pairs and pairs per decision."""
     keyed = zone_match_keys(spark, tables_dir)

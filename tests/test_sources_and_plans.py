@@ -145,3 +145,16 @@ def test_backfill_pushes_date_ranges_to_the_scan(spark, sf001):
     scoped = raw.where(workflows.pickup_range_filter([date(2024, 1, 15)]))
     plan = _formatted(spark, scoped)
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan and "LessThan(tpep_pickup_datetime" in plan
+
+
+def test_upserting_runs_one_at_a_time_equals_latest_state(spark, sf001):
+    from lakeward.operators.feeds import latest_state, run_order, upsert_latest_state
+
+    feed = load(spark, sf001, "zone_feed")
+    order = run_order(feed)
+    starts = order.select("run_id", F.col("first_ingested_at").alias("run_start"))
+    state = latest_state(feed.limit(0))
+    for row in order.orderBy("run_seq").collect():
+        state = upsert_latest_state(state, feed.where(F.col("run_id") == row.run_id), starts).checkpoint()
+    expected = latest_state(feed)
+    assert state.exceptAll(expected).count() == 0 and expected.exceptAll(state).count() == 0
