@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.context import RunContext
+from lakeward.functions.text import first_token
 from lakeward.operators.matching import (
     candidate_pairs,
     connected_components,
     golden_records,
     match_decision,
+    max_length_gap,
     match_keys,
     rejected_pairs,
     score_pairs,
     steward_queue,
+    within_length_gap,
 )
 from lakeward.plans import taxi
 from lakeward.plans.lake import zone_lookup
@@ -33,16 +36,39 @@ def zone_match_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_keys(zone_lookup(spark, tables_dir))
 
 
-def pairs_from_keys(keyed: DataFrame, high: float = taxi.HIGH_CONFIDENCE, med: float = taxi.MEDIUM_CONFIDENCE) -> DataFrame:
-    """Scored and decided pairs of keyed zone rows in the same normalised borough."""
-    pairs = candidate_pairs(keyed, "LocationID", "borough_norm", ["zone_norm"]).select(
+def pairs_from_keys(
+    keyed: DataFrame,
+    high: float = taxi.HIGH_CONFIDENCE,
+    med: float = taxi.MEDIUM_CONFIDENCE,
+    min_confidence: float | None = None,
+) -> DataFrame:
+    """Scored and decided pairs of keyed zone rows in the same normalised borough.
+
+    With ``min_confidence`` only pairs that can reach it are scored (see
+    :func:`max_length_gap`); when it is above what a first-token mismatch can score, pairs are
+    also blocked on the first token. Either way every pair at or above ``min_confidence`` is
+    returned with its exact score.
+    """
+    block = "borough_norm"
+    rows = keyed
+    token_weight = 0.10
+    if min_confidence is not None and min_confidence > (1.0 - token_weight) + 5e-5:
+        rows = keyed.withColumn("__block2", F.concat_ws("\u0000", "borough_norm", first_token(F.col("zone_norm"))))
+        rows = rows.withColumn("__block2", F.when(F.col("borough_norm").isNotNull() & F.col("zone_norm").isNotNull(), F.col("__block2")))
+        block = "__block2"
+    pairs = candidate_pairs(rows, "LocationID", block, ["zone_norm", "borough_norm"]).select(
         F.col("__id_a").alias("id_a"),
         F.col("__id_b").alias("id_b"),
         F.col("zone_norm_a").alias("zone_a"),
         F.col("zone_norm_b").alias("zone_b"),
-        F.col("__block").alias("borough"),
+        F.col("borough_norm_a").alias("borough"),
     )
-    return match_decision(score_pairs(pairs, "zone_a", "zone_b"), high, med).select(*PAIR_COLUMNS)
+    if min_confidence is not None:
+        pairs = pairs.where(within_length_gap("zone_a", "zone_b", max_length_gap(min_confidence, token_weight)))
+    decided = match_decision(score_pairs(pairs, "zone_a", "zone_b", token_weight), high, med).select(*PAIR_COLUMNS)
+    if min_confidence is not None:
+        decided = decided.where(F.col("match_confidence") >= F.lit(min_confidence))
+    return decided
 
 
 def zone_match_pairs(
@@ -54,7 +80,8 @@ def zone_match_pairs(
 
 def steward_review_queue(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
     """Pairs awaiting a steward, pending, highest confidence first."""
-    return steward_queue(zone_match_pairs(spark, tables_dir), ctx, QUEUE_COLUMNS)
+    keyed = zone_match_keys(spark, tables_dir)
+    return steward_queue(pairs_from_keys(keyed, min_confidence=taxi.MEDIUM_CONFIDENCE), ctx, QUEUE_COLUMNS)
 
 
 def rejected_zone_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +198,7 @@ def auto_merge_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones linked by chains of auto-merge decisions, each cluster named by its smallest id."""
     keyed = zone_match_keys(spark, tables_dir)
     nodes = keyed.where(F.col("LocationID").isNotNull()).select(F.col("LocationID").alias("node"))
-    edges = pairs_from_keys(keyed).where(F.col("decision") == "AUTO_MERGE").select(
+    edges = pairs_from_keys(keyed, min_confidence=taxi.HIGH_CONFIDENCE).where(F.col("decision") == "AUTO_MERGE").select(
         F.col("id_a").alias("src"), F.col("id_b").alias("dst")
     )
     labels = connected_components(nodes, edges)
