@@ -21,3 +21,10 @@ def stable_id(*parts: Column) -> Column:
     """
     encoded = [F.coalesce(F.concat(F.lit("v:"), p.cast("string")), F.lit("null")) for p in parts]
     return F.sha2(F.concat_ws("\u001f", *encoded), 256)
+
+
+def stable_id_expr(*parts: str) -> Column:
+    """:func:`stable_id` over SQL expressions (column names or literals), built as one
+    expression so the plan is constructed in a single call."""
+    encoded = ", ".join(f"coalesce(concat('v:', CAST({p} AS STRING)), 'null')" for p in parts)
+    return F.expr(f"sha2(concat_ws('\\u001f', {encoded}), 256)")

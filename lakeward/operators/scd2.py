@@ -31,8 +31,8 @@ from pyspark.sql.types import (
 )
 
 from lakeward.context import ts_lit
-from lakeward.functions.hashing import hashdiff, stable_id
-from lakeward.workspace import checkpoint_root
+from lakeward.functions.hashing import hashdiff, stable_id_expr
+from lakeward.workspace import checkpoint_root, materialize
 
 KEY = "location_id"
 ATTRS = ("borough", "zone_name", "service_zone")
@@ -142,7 +142,7 @@ def feed_checks(candidates: DataFrame) -> DataFrame:
         "'ZONE_ATTRS_NOT_NULL', attr_rows, attr_sample) AS (rule_name, fail_count, sample_id)",
     )
     return long.select(
-        stable_id(F.lit("dq"), F.col("run_id"), F.col("rule_name")).alias("dq_id"),
+        stable_id_expr("'dq'", "run_id", "rule_name").alias("dq_id"),
         "run_id",
         "rule_name",
         (F.col("fail_count") == 0).alias("passed"),
@@ -189,7 +189,7 @@ def classify(dim: DataFrame, candidates: DataFrame) -> DataFrame:
         *DIM_COLUMNS, F.col("effective_from").alias("__t"), F.lit(0).alias("__o"), F.lit(False).alias("__cand")
     )
     cand_rows = candidates.select(
-        stable_id(F.lit("zone"), F.col("run_id"), F.col(KEY)).alias("zone_sk"),
+        stable_id_expr("'zone'", "run_id", KEY).alias("zone_sk"),
         F.col(KEY),
         *[F.col(a) for a in ATTRS],
         "hashdiff",
@@ -287,7 +287,7 @@ def change_audit(classified: DataFrame, actor: str) -> DataFrame:
     )
     keyed = action != "NOCHANGE"
     return cand.select(
-        stable_id(F.lit("audit"), F.col("source_run_id"), action, F.col(KEY)).alias("audit_id"),
+        stable_id_expr("'audit'", "source_run_id", "__action", KEY).alias("audit_id"),
         F.col("source_run_id").alias("run_id"),
         action.alias("action_type"),
         F.when(keyed, F.col(KEY)).alias(KEY),
@@ -426,7 +426,7 @@ def rollback_version(
 def rollback_audit_rows(actions: DataFrame) -> DataFrame:
     """One keyless ROLLBACK audit row per effective rollback action (run_id, acted_at, actor)."""
     return actions.select(
-        stable_id(F.lit("audit"), F.col("run_id"), F.lit("ROLLBACK"), F.col("acted_at").cast("string")).alias("audit_id"),
+        stable_id_expr("'audit'", "run_id", "'ROLLBACK'", "unix_micros(acted_at)").alias("audit_id"),
         "run_id",
         F.lit("ROLLBACK").alias("action_type"),
         F.lit(None).cast("long").alias(KEY),
@@ -485,7 +485,7 @@ def replay(
     dq = feed_checks(candidates)
     ok_runs = assert_results(dq).where(F.col("ok")).select("run_id")
     # Candidates of the runs that pass their checks: the only input every later step reads.
-    applied_cands = candidates.join(ok_runs, "run_id").checkpoint()
+    applied_cands = materialize(candidates.join(ok_runs, "run_id"), "scd2_replay/candidates")
     applied = applied_cands.groupBy("run_id").agg(F.max("instant").alias("instant"))
     if actions is None:
         actions = spark.createDataFrame(
@@ -514,7 +514,7 @@ def replay(
         dim = dimension_after(dim, classified, actor)
         if step is not None:
             # The dimension after a rollback is the base of everything that follows: cut here.
-            dim = rollback_rows(dim, step["run_id"], rolled_back).checkpoint()
+            dim = materialize(rollback_rows(dim, step["run_id"], rolled_back), "scd2_replay/dimension")
             rolled_back.append(step["run_id"])
             lower = step["acted_us"]
 

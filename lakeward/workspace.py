@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,3 +28,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of a job; never reused, so nothing has to be cleared."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder of the checkpoint directory and read it
+    back: the lineage is cut (a lost executor recomputes nothing before this point) and the
+    planner sees the table's real size."""
+    spark = df.sparkSession
+    path = new_run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
