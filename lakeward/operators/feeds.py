@@ -134,17 +134,29 @@ def late_rows(feed: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def bad_rows(candidates: DataFrame) -> DataFrame:
-    """One row per candidate and broken feed rule: NULL_KEY, DUPLICATE_KEY, NULL_ATTRIBUTE."""
-    dup = F.count(F.lit(1)).over(Window.partitionBy("run_id", KEY)) > 1
+    """One row per candidate and broken feed rule: NULL_KEY, DUPLICATE_KEY, NULL_ATTRIBUTE.
+
+    Keys held more than once are found by a grouped count (combined map-side) joined back on
+    ``(run, key)`` with NULL matching NULL, so even a key holding a third of a run's rows is
+    counted without gathering its rows in one task.
+    """
+    held = (
+        candidates.groupBy(F.col("run_id").alias("__run"), F.col(KEY).alias("__key"))
+        .agg(F.count(F.lit(1)).alias("__holders"))
+        .where(F.col("__holders") > 1)
+    )
+    marked = candidates.join(
+        held, (F.col("run_id") == F.col("__run")) & F.col(KEY).eqNullSafe(F.col("__key")), "left"
+    )
     attr_null = F.lit(False)
     for a in ATTRS:
         attr_null = attr_null | F.col(a).isNull()
     reasons = F.array_compact(
         F.array(
             F.when(F.col(KEY).isNull(), F.lit("NULL_KEY")),
-            F.when(F.col("__dup"), F.lit("DUPLICATE_KEY")),
+            F.when(F.col("__holders").isNotNull(), F.lit("DUPLICATE_KEY")),
             F.when(attr_null, F.lit("NULL_ATTRIBUTE")),
         )
     )
     cols = [c for c in candidates.columns if c != "instant"]
-    return candidates.withColumn("__dup", dup).select(*cols, F.explode(reasons).alias("reason"))
+    return marked.select(*cols, F.explode(reasons).alias("reason"))

@@ -272,3 +272,20 @@ def ineffective_steward_actions(spark: SparkSession, tables_dir: str, ctx: RunCo
     )
 
 
+
+
+def steward_decision_latency(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
+    """Per applied run: when it was proposed, its first effective steward action, and the hours in
+    between (NULL while it still awaits a decision), to track how long versions wait for review."""
+    state = dimension_state(spark, tables_dir, ctx=ctx)
+    first = state.effective_actions.groupBy("run_id").agg(F.min(F.struct("acted_at", "action", "actor")).alias("__a"))
+    joined = state.applied_runs.join(first, "run_id", "left")
+    hours = (F.unix_micros(F.col("__a.acted_at")) - F.unix_micros(F.col("instant"))) / F.lit(3_600_000_000.0)
+    return joined.select(
+        "run_id",
+        F.col("instant").alias("proposed_at"),
+        F.col("__a.acted_at").alias("first_action_at"),
+        F.col("__a.action").alias("first_action"),
+        F.col("__a.actor").alias("first_actor"),
+        hours.alias("hours_to_decision"),
+    )

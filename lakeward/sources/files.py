@@ -88,16 +88,21 @@ def read_first_available(
     raise FileNotFoundError(f"none of the inputs exists: {[p for _, p in candidates]}") from last_error
 
 
+# Upper bound on rows per written file, so a hot partition value becomes several files.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> None:
     """Overwrite a whole table, one folder per partition value.
 
-    Rows are clustered by the partition columns first so each task writes few files per value
-    instead of one file per (task, value).
+    Rows are written by the tasks that produced them, without a shuffle: a partition value
+    holding a third of the rows is spread over every task that read it instead of being sent
+    to one, and file sizes are bounded by ``MAX_RECORDS_PER_FILE``.
     """
     (
-        df.repartition(*by)
-        .write.format(fmt)
+        df.write.format(fmt)
         .mode("overwrite")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*by)
         .save(path)
     )
@@ -106,10 +111,10 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "p
 def replace_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df``; every other partition stays as it is."""
     (
-        df.repartition(*by)
-        .write.format(fmt)
+        df.write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*by)
         .save(path)
     )

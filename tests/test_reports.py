@@ -78,3 +78,13 @@ def test_top_zones_rank_by_count_then_id(spark, sf001):
     assert [r.rank for r in top] == list(range(1, len(top) + 1)) and len(top) == 10
     assert all((a.trips, -a.PULocationID) >= (b.trips, -b.PULocationID) for a, b in zip(top, top[1:]))
     assert not math.isnan(top[0].trips)
+
+
+def test_decision_latency_uses_the_first_effective_action(spark, sf001):
+    rows = {r.run_id: r for r in dimension.steward_decision_latency(spark, sf001).collect()}
+    for r in rows.values():
+        if r.first_action_at is None:
+            assert r.hours_to_decision is None
+        else:
+            assert r.first_action_at >= r.proposed_at and r.hours_to_decision >= 0
+    assert any(r.first_action_at is None for r in rows.values())

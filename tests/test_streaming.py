@@ -123,3 +123,19 @@ def test_zone_feed_latest_state_stream_matches_batch(spark, sf0001, scratch_dir)
     got = feed_streams.latest_state_from_changelog(spark, log)
     expected = zone_feed_latest_state(spark, sf0001)
     assert multiset(got, got.columns) == multiset(expected, got.columns)
+
+
+def test_zone_feed_dq_stream_matches_batch(spark, sf0001, scratch_dir):
+    folders = split_table(spark, sf0001, "zone_feed", scratch_dir)
+    landing, log, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/log", f"{scratch_dir}/ckpt"
+    for upto in (1, PARTS):
+        arrive(folders, landing, upto)
+        feed = feed_streams.feed_stream(spark, landing, taxi.ZONE_FEED_SCHEMA, max_files_per_trigger=1)
+        feed_streams.start_feed_dq(feed, log, ckpt).awaitTermination()
+    got = feed_streams.feed_dq_from_changelog(spark, log)
+    whole = load(spark, sf0001, "zone_feed")
+    attr_null = F.col("borough").isNull() | F.col("zone_name").isNull() | F.col("service_zone").isNull()
+    per_key = whole.groupBy("run_id", "location_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(attr_null).alias("n_attr_null"))
+    expected = feed_streams.feed_dq_totals(per_key)
+    assert multiset(got, got.columns) == multiset(expected, got.columns)
+    assert got.agg(F.sum("rows")).collect()[0][0] == whole.count()
