@@ -130,6 +130,65 @@ def match_audit(
     )
 
 
+def pairs_per_block(keyed: DataFrame) -> DataFrame:
+    """Exact number of candidate pairs per block without enumerating them.
+
+    A block of ``n`` rows with a non-null id has ``n (n - 1) / 2`` row pairs, less the pairs of
+    rows sharing an id (which never pair since ``id_a < id_b`` is strict): two grouped counts.
+    """
+    rows = keyed.where(F.col("borough_norm").isNotNull() & F.col("LocationID").isNotNull())
+    per_id = rows.groupBy("borough_norm", "LocationID").agg(F.count(F.lit(1)).alias("c"))
+    return per_id.groupBy(F.col("borough_norm").alias("borough")).agg(
+        F.sum("c").alias("n"), F.sum(F.col("c") * (F.col("c") - 1) / 2).alias("same_id")
+    ).select("borough", (F.col("n") * (F.col("n") - 1) / 2 - F.col("same_id")).cast("long").alias("pairs"))
+
+
+def decision_counts(keyed: DataFrame, high: float = taxi.HIGH_CONFIDENCE, med: float = taxi.MEDIUM_CONFIDENCE) -> DataFrame:
+    """Per block: pairs, auto-merge, steward-review and reject counts.
+
+    Only pairs that can reach ``med`` are scored; every other pair is a reject, so rejects are
+    the block's pair count less the two scored decisions. Exact, and linear in the records
+    apart from the pairs that come close.
+    """
+    strong = pairs_from_keys(keyed, high, med, min_confidence=med).groupBy("borough").agg(
+        F.count_if(F.col("decision") == "AUTO_MERGE").alias("auto_merge"),
+        F.count_if(F.col("decision") == "STEWARD_REVIEW").alias("steward_review"),
+    )
+    joined = pairs_per_block(keyed).join(strong, "borough", "left")
+    auto = F.coalesce(F.col("auto_merge"), F.lit(0)).cast("long")
+    review = F.coalesce(F.col("steward_review"), F.lit(0)).cast("long")
+    return joined.select(
+        "borough", "pairs", auto.alias("auto_merge"), review.alias("steward_review"),
+        (F.col("pairs") - auto - review).alias("reject"),
+    )
+
+
+def match_audit_from_counts(keyed: DataFrame, counts: DataFrame, ctx: RunContext, high: float, med: float) -> DataFrame:
+    """The one-row matching audit from records and per-block decision counts."""
+    records = keyed.select(F.lit(1).alias("r"), *[F.lit(0).alias(c) for c in ("p", "a", "s", "x")])
+    blocks = counts.select(
+        F.lit(0).alias("r"), F.col("pairs").alias("p"), F.col("auto_merge").alias("a"),
+        F.col("steward_review").alias("s"), F.col("reject").alias("x"),
+    )
+    both = records.unionByName(blocks)
+    return both.agg(
+        *[
+            F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name)
+            for c, name in (
+                ("r", "total_zone_rows"), ("p", "total_pairs_compared"), ("a", "auto_merge_pairs"),
+                ("s", "steward_review_pairs"), ("x", "reject_pairs"),
+            )
+        ]
+    ).withColumns(
+        {
+            "high_conf_threshold": F.lit(float(high)),
+            "med_conf_threshold": F.lit(float(med)),
+            "job_name": F.lit(ctx.job_name),
+            "generated_at_utc": ctx.now_col(),
+        }
+    )
+
+
 def zone_match_audit(
     spark: SparkSession,
     tables_dir: str,
@@ -137,9 +196,9 @@ def zone_match_audit(
     high: float = taxi.HIGH_CONFIDENCE,
     med: float = taxi.MEDIUM_CONFIDENCE,
 ) -> DataFrame:
-    """One-row audit of a matching run."""
+    """One-row audit of a matching run: records, pairs compared and pairs per decision."""
     keyed = zone_match_keys(spark, tables_dir)
-    return match_audit(keyed, pairs_from_keys(keyed, high, med), ctx, high, med)
+    return match_audit_from_counts(keyed, decision_counts(keyed, high, med), ctx, high, med)
 
 
 MDM_SCORECARD_LABELS = {
@@ -180,13 +239,8 @@ def match_decisions_by_borough(spark: SparkSession, tables_dir: str) -> DataFram
     """Per normalised borough (NULL included): records, pairs and pairs per decision."""
     keyed = zone_match_keys(spark, tables_dir)
     records = keyed.groupBy("borough_norm").agg(F.count(F.lit(1)).alias("records"))
-    decided = pairs_from_keys(keyed).groupBy(F.col("borough").alias("__pair_borough")).agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.count_if(F.col("decision") == "AUTO_MERGE").alias("auto_merge"),
-        F.count_if(F.col("decision") == "STEWARD_REVIEW").alias("steward_review"),
-        F.count_if(F.col("decision") == "REJECT").alias("reject"),
-    )
-    joined = records.join(decided, F.col("borough_norm").eqNullSafe(F.col("__pair_borough")), "left")
+    counts = decision_counts(keyed).withColumnRenamed("borough", "__pair_borough")
+    joined = records.join(counts, F.col("borough_norm").eqNullSafe(F.col("__pair_borough")), "left")
     return joined.select(
         "borough_norm",
         F.col("records").cast("long").alias("records"),
