@@ -43,8 +43,10 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     header: bool = True,
+    infer_schema: bool = False,
 ) -> DataFrame:
-    """Read CSV with a declared schema (preferred) or, when none is given, every column as text."""
+    """Read CSV with a declared schema (preferred), with inferred types (an extra pass over the
+    files), or, by default, every column as text."""
     reader = (
         spark.read.options(**CSV_EXCHANGE_OPTIONS)
         .option("header", str(header).lower())
@@ -53,6 +55,8 @@ def read_csv(
     )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
+    elif infer_schema:
+        reader = reader.option("inferSchema", "true")
     return reader.csv(path)
 
 

@@ -158,3 +158,33 @@ def test_upserting_runs_one_at_a_time_equals_latest_state(spark, sf001):
         state = upsert_latest_state(state, feed.where(F.col("run_id") == row.run_id), starts).checkpoint()
     expected = latest_state(feed)
     assert state.exceptAll(expected).count() == 0 and expected.exceptAll(state).count() == 0
+
+
+def test_failed_gate_publishes_nothing(spark, sf0001):
+    import os
+
+    report = workflows.lake_governed_run(spark, sf0001, min_rate=0.99999).collect()[0]
+    assert report.status == "STOPPED_AT_GATE" and not report.dq_ok
+    folder = report.run_folder
+    assert os.path.exists(f"{folder}/quality/quarantine")
+    for published in ("quality/clean", "golden_zone_master", "orphan_trips", "steward_queue"):
+        assert not os.path.exists(f"{folder}/{published}")
+
+
+def test_passing_gate_publishes_clean_rows(spark, sf0001):
+    import os
+
+    report = workflows.lake_governed_run(spark, sf0001).collect()[0]
+    assert report.status == "SUCCEEDED" and report.quality_source == "CURATED"
+    assert os.path.exists(f"{report.run_folder}/quality/clean") and report.orphan_rows > 0
+
+
+def test_match_keys_accepts_zone_name(spark):
+    df = spark.createDataFrame([(1, "Queens", " Astoria ")], "LocationID bigint, Borough string, zone_name string")
+    assert match_keys(df).collect()[0].match_key == "QUEENS::ASTORIA"
+
+
+def test_csv_inference(spark, scratch_dir):
+    spark.createDataFrame([(1, "a")], "LocationID bigint, Zone string").write.option("header", "true").csv(f"{scratch_dir}/c")
+    assert dict(read_csv(spark, f"{scratch_dir}/c", infer_schema=True).dtypes)["LocationID"] == "int"
+    assert dict(read_csv(spark, f"{scratch_dir}/c").dtypes)["LocationID"] == "string"
