@@ -65,6 +65,9 @@ def test_worked_case_final_state(spark):
     c2 = rows[(2, "C")]
     assert c2.effective_to == c2.effective_from and c2.version_number == 2
     assert rows[(2, "A")].effective_to is None and rows[(2, "A")].is_current
+    # Key 3 has no current version left, which the dimension check accepts.
+    checks = {r.location_id: r for r in scd2.check_dimension(state.dimension).collect()}
+    assert all(r.ok for r in checks.values()) and checks[3].current_versions == 0
 
 
 def test_worked_case_audit_and_report(spark):
