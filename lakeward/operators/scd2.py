@@ -14,7 +14,7 @@ two rollbacks in one pass, applies the rollback, and checkpoints the dimension b
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -445,14 +445,24 @@ def rollback_audit_rows(actions: DataFrame) -> DataFrame:
 
 @dataclass
 class DimensionState:
-    """Outputs of a replay: the dimension, its version control, change audit and feed checks."""
+    """Outputs of a replay: the dimension, its version control, change audit and feed checks.
+
+    The change audit is assembled on first use, so readers of the dimension alone never plan it.
+    """
 
     dimension: DataFrame
     version_control: DataFrame
-    change_audit: DataFrame
     dq_results: DataFrame
     applied_runs: DataFrame
     effective_actions: DataFrame
+    audit_builder: Callable[[], DataFrame]
+    _audit: DataFrame | None = None
+
+    @property
+    def change_audit(self) -> DataFrame:
+        if self._audit is None:
+            self._audit = self.audit_builder()
+        return self._audit
 
 
 def effective_actions(actions: DataFrame, applied_runs: DataFrame, entity: str = ENTITY) -> DataFrame:
@@ -510,7 +520,7 @@ def replay(
         if step is not None:
             segment = segment.where(F.col("instant") <= F.timestamp_micros(F.lit(step["acted_us"])))
         classified = classify(dim, segment)
-        audits.append(change_audit(classified, actor))
+        audits.append(classified)
         dim = dimension_after(dim, classified, actor)
         if step is not None:
             # The dimension after a rollback is the base of everything that follows: cut here.
@@ -532,18 +542,19 @@ def replay(
         }
     ).select(*DIM_COLUMNS)
 
-    audit = audits[0]
-    for extra in audits[1:]:
-        audit = audit.unionByName(extra)
-    audit = audit.unionByName(rollback_audit_rows(effective.where(F.col("action") == "ROLLBACK")))
+    def assemble_audit() -> DataFrame:
+        audit = change_audit(audits[0], actor)
+        for classified in audits[1:]:
+            audit = audit.unionByName(change_audit(classified, actor))
+        return audit.unionByName(rollback_audit_rows(effective.where(F.col("action") == "ROLLBACK")))
 
     return DimensionState(
         dimension=dim,
         version_control=version_control(applied, effective, entity),
-        change_audit=audit,
         dq_results=dq,
         applied_runs=applied,
         effective_actions=effective,
+        audit_builder=assemble_audit,
     )
 
 
