@@ -170,3 +170,25 @@ def test_as_of_returns_one_version_per_key(history):
     for ts in (datetime(2024, 1, 20, tzinfo=timezone.utc), datetime(2024, 3, 1, tzinfo=timezone.utc)):
         view = scd2.as_of(state.dimension, ts)
         assert view.count() == view.select("location_id").distinct().count()
+
+
+def test_scheduled_run_applies_a_clean_feed_and_awaits_approval(spark, sf0001, scratch_dir):
+    from lakeward.context import RunContext
+    from lakeward.plans import workflows
+
+    # A made-up clean delivery: two known zones renamed, one new zone, as CSV with a header.
+    feed = load(spark, sf0001, "zone_feed")
+    last = feed.orderBy(F.desc("ingested_at")).select("run_id").first().run_id
+    known = feed.where((F.col("run_id") == last) & F.col("location_id").isNotNull()).dropDuplicates(["location_id"])
+    rows = known.select(
+        F.col("location_id").alias("LocationID"), F.col("borough").alias("Borough"),
+        F.when(F.col("location_id") <= 2, F.concat(F.col("zone_name"), F.lit(" East"))).otherwise(F.col("zone_name")).alias("Zone"),
+        "service_zone",
+    ).where(F.col("Borough").isNotNull() & F.col("Zone").isNotNull() & F.col("service_zone").isNotNull())
+    extra = spark.createDataFrame([(987654321, "Queens", "Made Up Park", "Boro Zone")], "LocationID bigint, Borough string, Zone string, service_zone string")
+    rows.unionByName(extra).write.option("header", "true").csv(f"{scratch_dir}/delivery")
+    ctx = RunContext(run_id="zr_test_clean", job_name="zone_master_sql_workflow", actor="tester")
+    report = workflows.dimension_workflow_run(spark, sf0001, ctx, feed_path=f"{scratch_dir}/delivery", feed_format="csv").collect()[0]
+    assert report.status == "SUCCEEDED" and report.message is None
+    assert report.mdm_version_status == "PROPOSED" and report.dq_rules_failed == 0
+    assert report.scd_inserts >= 1 and report.scd_expires >= 1
