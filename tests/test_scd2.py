@@ -192,3 +192,24 @@ def test_scheduled_run_applies_a_clean_feed_and_awaits_approval(spark, sf0001, s
     assert report.status == "SUCCEEDED" and report.message is None
     assert report.mdm_version_status == "PROPOSED" and report.dq_rules_failed == 0
     assert report.scd_inserts >= 1 and report.scd_expires >= 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_replay_equals_event_by_event_replay(spark, folder):
+    import os
+    from collections import Counter
+
+    from tests.brute_replay import replay as brute
+
+    base = f"{os.environ['TEST_DATA_DIR']}/{folder}"
+    feed, events, actions = (load(spark, base, t) for t in ("zone_feed", "run_events", "steward_actions"))
+    state = scd2.replay(feed, events, actions, "tester")
+    expected_rows, expected_audit = brute(
+        [r.asDict() for r in feed.collect()], [r.asDict() for r in events.collect()], [r.asDict() for r in actions.collect()]
+    )
+    cols = ["location_id", "source_run_id", "hashdiff", "effective_from", "effective_to", "is_current",
+            "version_number", "approval_status", "approved_by", "approved_at", "zone_name"]
+    got = sorted(tuple(r) for r in state.dimension.select(*cols).collect())
+    want = sorted(tuple(r[c] for c in cols) for r in expected_rows)
+    assert got == want
+    assert Counter((r.run_id, r.action_type) for r in state.change_audit.collect()) == Counter(expected_audit)
