@@ -9,7 +9,7 @@ Applying several runs at once is a single window pass per key: without a rollbac
 each run compares with the previous run's hash for that key (or with the current row for the
 first run), so the version chain follows from ``lag``/running counts over the key's events.
 Rollbacks depend on which runs were rolled back before, so a replay applies the runs between
-two rollbacks in one pass, applies the rollback, and checkpoints the dimension before going on.
+two rollbacks in one pass, applies the rollback, and writes the dimension out before going on.
 """
 
 from __future__ import annotations
@@ -486,7 +486,7 @@ def replay(
     At equal instants a run comes before actions. Approvals only set approval columns, so they
     are joined in at the end (a row takes its run's first approval); rollbacks change which rows
     are current, so the runs between two rollbacks are applied in one pass, then the rollback,
-    each step checkpointed. The driver only sees the list of effective rollbacks.
+    each step written out as a table. Spark's driver only sees the list of effective rollbacks.
     """
     spark = feed.sparkSession
     checkpoint_root(spark)
