@@ -188,3 +188,8 @@ def test_csv_inference(spark, scratch_dir):
     spark.createDataFrame([(1, "a")], "LocationID bigint, Zone string").write.option("header", "true").csv(f"{scratch_dir}/c")
     assert dict(read_csv(spark, f"{scratch_dir}/c", infer_schema=True).dtypes)["LocationID"] == "int"
     assert dict(read_csv(spark, f"{scratch_dir}/c").dtypes)["LocationID"] == "string"
+
+
+def test_pair_work_is_not_coalesced_into_one_task(spark, sf001):
+    pairs = matching.zone_match_pairs(spark, sf001)
+    assert pairs.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
