@@ -157,3 +157,15 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "doc_id", "text_hash", "fingerprint", first["doc_id"].alias("component_id"),
         (F.col("doc_id").eqNullSafe(first["doc_id"]) & (F.col("text_hash") == first["text_hash"])).alias("kept"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
+    """``docs`` with one row of each group that ``group_documents`` finds."""
+    groups = materialize(group_documents(docs, id_col, text_col, **options).where("kept").groupBy("doc_id", "text_hash").agg(F.count("*").alias("n")), "simhash")
+    chosen = groups.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    row_hash = F.xxhash64(F.col(f"`{text_col}`"))
+    kept = docs.join(chosen, F.col(f"`{id_col}`").eqNullSafe(F.col("_id")) & (row_hash == F.col("_hash")), "left_semi")
+    if groups.where("n > 1").isEmpty():
+        return kept
+    # rows repeated as a whole, or at least in id and text
+    return kept.withColumn("_hash", row_hash).dropDuplicates([id_col, "_hash"]).drop("_hash")
