@@ -28,6 +28,8 @@ WORD = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Documents are handled in pieces of about this many bytes together.
 BLOCK_BYTES = 1_000_000
+#: Suffixes that a task holds before it sends them on, and suffixes it compares at once.
+HELD_ROWS, PART_ROWS = 200_000, 40_000
 BYTE_HASHES = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) ^ (np.arange(1, 257, dtype=np.uint64) << np.uint64(7))
 
 
@@ -177,7 +179,7 @@ def repeated_strings(rows: Suffixes, length: int, splitters: np.ndarray) -> tupl
     rows = rows.take(np.argsort(rows.doc, kind="stable"))
     leads = leads_of(rows)
     # suffixes with equal leading bytes stay together, and no part takes much memory
-    parts = len(leads) // 100_000 + 1
+    parts = len(leads) // PART_ROWS + 1
     part = (leads * MIX >> np.uint64(40)) % np.uint64(parts)
     half = (length - WORD) // 2
     for number in range(parts):
@@ -220,7 +222,7 @@ def longs(*names: str) -> StructType:
     return StructType([StructField(name, LongType()) for name in names])
 
 
-def repeated_spans(texts: DataFrame, length: int = 50, range_bytes: int = 8_000_000) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int = 50, range_bytes: int = 4_000_000) -> DataFrame:
     """``doc_id``, ``part``, ``start`` and ``end`` of bytes covered by a string of ``length`` bytes
     that also starts in a document with a smaller id. Spans of a document may touch or overlap.
 
@@ -234,7 +236,7 @@ def repeated_spans(texts: DataFrame, length: int = 50, range_bytes: int = 8_000_
         for *_, data, ends in blocks(batches):
             at, _, _ = anchored(data, ends, length)
             leads = leading_words(data)[at] if len(at) else np.zeros(0, np.uint64)
-            yield pa.record_batch([pa.array((leads ^ np.uint64(1 << 63)).view(np.int64)[::50])], ["lead"])
+            yield pa.record_batch([pa.array((leads ^ np.uint64(1 << 63)).view(np.int64)[::10])], ["lead"])
 
     splitters = np.zeros(0, np.uint64)
     if count > 1:
@@ -259,7 +261,7 @@ def repeated_spans(texts: DataFrame, length: int = 50, range_bytes: int = 8_000_
 
         for block in blocks(batches):
             held.append(suffixes(*block, length))
-            if sum(len(rows.doc) for rows in held) > 1_000_000:
+            if sum(len(rows.doc) for rows in held) > HELD_ROWS:
                 yield packed()
         if held:
             yield packed()
@@ -296,7 +298,7 @@ def without(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join([*kept, text[at:]]), runs
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, range_bytes: int = 8_000_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, range_bytes: int = 4_000_000) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of
     removed bytes) and ``kept``, the remaining bytes of the text.
 
