@@ -5,7 +5,7 @@ suffixes are needed to find all repeated strings of a given length: in each stri
 word with the lowest hash is its anchor, so equal strings have equal anchors, and one anchor serves
 about twenty overlapping strings. The suffixes that start at anchors, with the bytes around them,
 are dealt to ranges of their leading bytes. Splitters come from a sample; leading bytes that are so
-common that they equal a splitter are spread over the ranges it separates. Each range is sorted by
+common that they equal several splitters are spread over the ranges between them. Each range is sorted by
 leading bytes, then its recurring part by the strings around the anchors. Strings whose leading
 bytes were spread over several ranges are compared once more across them.
 """
@@ -29,7 +29,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Documents are handled in pieces of about this many bytes together.
 BLOCK_BYTES = 1_000_000
 #: Suffixes that a task holds before it sends them on, and suffixes it compares at once.
-HELD_ROWS, PART_ROWS = 200_000, 40_000
+HELD_ROWS, PART_ROWS = 400_000, 40_000
 BYTE_HASHES = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) ^ (np.arange(1, 257, dtype=np.uint64) << np.uint64(7))
 
 
@@ -135,10 +135,10 @@ def leads_of(rows: Suffixes) -> np.ndarray:
 
 
 def ranges_of(leads: np.ndarray, salt: np.ndarray, splitters: np.ndarray) -> np.ndarray:
-    """The range of each suffix. One whose leading bytes equal splitters goes to any of the ranges
-    next to them, by ``salt``."""
+    """The range of each suffix. Leading bytes that several splitters equal fill the ranges between
+    them, by ``salt``."""
     low, high = np.searchsorted(splitters, leads, "left"), np.searchsorted(splitters, leads, "right")
-    return low + salt % (high - low + 1)
+    return np.where(high - low > 1, low + salt % (high - low + 1), high)
 
 
 def shared_by_documents(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -168,12 +168,12 @@ def part_hash(sums: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
     return (value ^ (value >> np.uint64(31))) * MIX
 
 
-def repeated_strings(rows: Suffixes, length: int, splitters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def repeated_strings(rows: Suffixes, length: int, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(repeats, open ones) among the suffixes of one range.
 
     Repeats are (doc, part, start) of strings that also start in a smaller document of the range. Open
     are (hash, leading bytes, doc, part, start) of the smallest documents' strings whose leading bytes
-    other ranges hold as well.
+    other ranges hold as well, those in ``spread``.
     """
     found, still = [np.zeros((3, 0), np.int64)], [np.zeros((5, 0), np.int64)]
     rows = rows.take(np.argsort(rows.doc, kind="stable"))
@@ -184,7 +184,7 @@ def repeated_strings(rows: Suffixes, length: int, splitters: np.ndarray) -> tupl
     half = (length - WORD) // 2
     for number in range(parts):
         some, lead = rows.take(part == number), leads[part == number]
-        crossing = np.isin(lead, splitters)
+        crossing = np.isin(lead, spread)
         sums = prefix_hashes(some.text)
         # a shared string reaches half its free bytes to the right of the anchor or to its left
         right = some.at.astype(np.int64)
@@ -222,7 +222,7 @@ def longs(*names: str) -> StructType:
     return StructType([StructField(name, LongType()) for name in names])
 
 
-def repeated_spans(texts: DataFrame, length: int = 50, range_bytes: int = 4_000_000) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int = 50, range_bytes: int = 8_000_000) -> DataFrame:
     """``doc_id``, ``part``, ``start`` and ``end`` of bytes covered by a string of ``length`` bytes
     that also starts in a document with a smaller id. Spans of a document may touch or overlap.
 
@@ -245,6 +245,7 @@ def repeated_spans(texts: DataFrame, length: int = 50, range_bytes: int = 4_000_
         leads = np.sort(np.array([row[0] for row in some.mapInArrow(sample, longs("lead")).collect()], np.int64))
         if len(leads):
             splitters = leads[np.arange(1, count) * len(leads) // count].view(np.uint64) ^ np.uint64(1 << 63)
+    spread = splitters[1:][splitters[1:] == splitters[:-1]]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[Suffixes] = []
@@ -268,7 +269,7 @@ def repeated_spans(texts: DataFrame, length: int = 50, range_bytes: int = 4_000_
 
     def compare(table: pa.Table) -> pa.Table:
         parts = [unpack(rows.as_py(), size.as_py(), length) for size, rows in zip(table["size"], table["rows"], strict=True)]
-        repeats, undecided = repeated_strings(Suffixes(*map(np.concatenate, zip(*parts, strict=True))), length, splitters)
+        repeats, undecided = repeated_strings(Suffixes(*map(np.concatenate, zip(*parts, strict=True))), length, spread)
         spans = joined(repeats, length)
         columns = [[pa.nulls(n, pa.int64())] * 2 for n in (spans.shape[1], undecided.shape[1])]
         names = ["string", "lead", "doc_id", "part", "start", "end"]
@@ -298,7 +299,7 @@ def without(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join([*kept, text[at:]]), runs
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, range_bytes: int = 4_000_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, range_bytes: int = 8_000_000) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of
     removed bytes) and ``kept``, the remaining bytes of the text.
 
