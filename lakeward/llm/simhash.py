@@ -128,7 +128,7 @@ def near_duplicates(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Data
     copies = words.select(F.explode(anchors(F.col("fingerprint"))).alias("anchor"), "fingerprint")
     dealt = copies.repartition("anchor").sortWithinPartitions("anchor")
     links = dealt.mapInArrow(lambda batches: compare_at_anchors(batches, max_distance), "a long, b long")
-    return connected_components(links.distinct()).toDF("fingerprint", "component")
+    return connected_components(materialize(links.distinct(), "simhash")).toDF("fingerprint", "component")
 
 
 def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
