@@ -29,7 +29,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Documents are handled in pieces of about this many bytes together.
 BLOCK_BYTES = 1_000_000
 #: Suffixes that a task holds before it sends them on, and suffixes it compares at once.
-HELD_ROWS, PART_ROWS = 400_000, 40_000
+HELD_ROWS, PART_ROWS = 300_000, 20_000
 BYTE_HASHES = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) ^ (np.arange(1, 257, dtype=np.uint64) << np.uint64(7))
 
 
@@ -176,14 +176,15 @@ def repeated_strings(rows: Suffixes, length: int, spread: np.ndarray) -> tuple[n
     other ranges hold as well, those in ``spread``.
     """
     found, still = [np.zeros((3, 0), np.int64)], [np.zeros((5, 0), np.int64)]
-    rows = rows.take(np.argsort(rows.doc, kind="stable"))
     leads = leads_of(rows)
     # suffixes with equal leading bytes stay together, and no part takes much memory
     parts = len(leads) // PART_ROWS + 1
     part = (leads * MIX >> np.uint64(40)) % np.uint64(parts)
     half = (length - WORD) // 2
     for number in range(parts):
-        some, lead = rows.take(part == number), leads[part == number]
+        chosen = np.flatnonzero(part == number)
+        chosen = chosen[np.argsort(rows.doc[chosen], kind="stable")]
+        some, lead = rows.take(chosen), leads[chosen]
         crossing = np.isin(lead, spread)
         sums = prefix_hashes(some.text)
         # a shared string reaches half its free bytes to the right of the anchor or to its left
@@ -222,7 +223,7 @@ def longs(*names: str) -> StructType:
     return StructType([StructField(name, LongType()) for name in names])
 
 
-def repeated_spans(texts: DataFrame, length: int = 50, range_bytes: int = 8_000_000) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int = 50, range_bytes: int = 4_000_000) -> DataFrame:
     """``doc_id``, ``part``, ``start`` and ``end`` of bytes covered by a string of ``length`` bytes
     that also starts in a document with a smaller id. Spans of a document may touch or overlap.
 
@@ -268,8 +269,9 @@ def repeated_spans(texts: DataFrame, length: int = 50, range_bytes: int = 8_000_
             yield packed()
 
     def compare(table: pa.Table) -> pa.Table:
-        parts = [unpack(rows.as_py(), size.as_py(), length) for size, rows in zip(table["size"], table["rows"], strict=True)]
-        repeats, undecided = repeated_strings(Suffixes(*map(np.concatenate, zip(*parts, strict=True))), length, spread)
+        parts = (unpack(rows.as_py(), size.as_py(), length) for size, rows in zip(table["size"], table["rows"], strict=True))
+        rows = Suffixes(*map(np.concatenate, zip(*parts, strict=True)))
+        repeats, undecided = repeated_strings(rows, length, spread)
         spans = joined(repeats, length)
         columns = [[pa.nulls(n, pa.int64())] * 2 for n in (spans.shape[1], undecided.shape[1])]
         names = ["string", "lead", "doc_id", "part", "start", "end"]
@@ -299,7 +301,7 @@ def without(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join([*kept, text[at:]]), runs
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, range_bytes: int = 8_000_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, range_bytes: int = 4_000_000) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of
     removed bytes) and ``kept``, the remaining bytes of the text.
 
