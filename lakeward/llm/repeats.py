@@ -313,6 +313,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     row_id = F.col(f"`{id_col}`")
     rows = docs.select(row_id.alias("doc_id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     rows = rows.withColumns({"order": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), "part": F.xxhash64("text")})
+    # the hash is only sent along where an id alone doesn't name the text
+    again = rows.select("order", "part").distinct().groupBy("order").count().where("count > 1")
+    again = materialize(again.select("order", F.lit(True).alias("again")), "repeats")
+    rows = rows.join(again, "order", "left").withColumn("part", F.when(F.col("again"), F.col("part")).otherwise(0)).drop("again")
     long_enough = rows.where(F.octet_length("text") >= length).select(F.col("order").alias("doc_id"), "part", "text")
     spans = repeated_spans(long_enough, length, range_bytes)
     spans = spans.distinct().groupBy(F.col("doc_id").alias("order"), "part").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
