@@ -73,6 +73,11 @@ def anchors(word: Column) -> Column:
     return F.transform(pairs, lambda i: word.bitwiseXOR(flip(i)).bitwiseXOR(flip(i.bitwiseXOR(position))).bitwiseAND(F.lit(-2)))
 
 
+def distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Differing bits; counted unsigned, as numpy counts the bits of absolute values."""
+    return np.bitwise_count((left ^ right).view(np.uint64))
+
+
 def linked(members: np.ndarray, max_distance: int) -> np.ndarray:
     """For each word the position of the first word of its group; groups are chains of words that
     differ in at most ``max_distance`` bits. Takes memory in proportion to the words."""
@@ -83,7 +88,7 @@ def linked(members: np.ndarray, max_distance: int) -> np.ndarray:
         root[start] = start
         waiting = [start]
         while waiting and (rest := np.flatnonzero(root < 0)).size:
-            near = rest[np.bitwise_count(members[rest] ^ members[waiting.pop()]) <= max_distance]
+            near = rest[distance(members[rest], members[waiting.pop()]) <= max_distance]
             root[near] = start
             waiting.extend(near.tolist())
     return root
@@ -99,7 +104,7 @@ def compare_at_anchors(batches: Iterator[pa.RecordBatch], max_distance: int) ->
         starts = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]]) if len(anchor) else np.zeros(0, int)
         sizes = np.diff(np.r_[starts, len(anchor)])
         pairs = starts[sizes == 2]
-        near = pairs[np.bitwise_count(words[pairs] ^ words[pairs + 1]) <= max_distance]
+        near = pairs[distance(words[pairs], words[pairs + 1]) <= max_distance]
         left, right = [words[near]], [words[near + 1]]
         for start, size in zip(starts[sizes > 2], sizes[sizes > 2], strict=True):
             members = words[start : start + size]
