@@ -55,11 +55,18 @@ def transition_counts(strings: list[bytes]) -> np.ndarray:
     return np.bincount(pairs[inside], minlength=STATES * STATES)
 
 
-def log_ratio(random: np.ndarray, ordinary: np.ndarray, prior: float = 1.0) -> np.ndarray:
-    """Log-likelihood ratio of every transition. ``prior`` is added to each count, so that a model
-    without samples is that of uniformly random characters."""
-    models = [np.log((c + prior) / (c + prior).sum(axis=1, keepdims=True)) for c in (random.reshape(STATES, -1), ordinary.reshape(STATES, -1))]
-    return (models[0] - models[1]).ravel()
+def log_ratio(random: np.ndarray, ordinary: np.ndarray, prior: float = 10.0) -> np.ndarray:
+    """Log-likelihood ratio of every transition.
+
+    The ordinary model falls back on how frequent the second character is, by ``prior`` counts.
+    Labelled secrets show only some formats, so uniformly random characters are half of the random
+    model.
+    """
+    models = []
+    for counts in (random.reshape(STATES, -1), ordinary.reshape(STATES, -1)):
+        frequency = (counts.sum(axis=0) + 1) / (counts.sum() + STATES)
+        models.append((counts + prior * frequency) / (counts.sum(axis=1, keepdims=True) + prior))
+    return np.log(0.5 * models[0] + 0.5 / STATES).ravel() - np.log(models[1]).ravel()
 
 
 def train(docs: DataFrame, text_col: str = "text", sample_docs: int = 20_000) -> np.ndarray:
@@ -116,7 +123,7 @@ def in_code_points(data: bytes, spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{chars[start]}:{chars[end]}" for start, end, kind in spans)
 
 
-def find_secrets(docs: DataFrame, ratios: np.ndarray, text_col: str = "text", threshold: float = 1.0) -> DataFrame:
+def find_secrets(docs: DataFrame, ratios: np.ndarray, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """``docs`` with what was found in each whole text.
 
     ``n_assign``, ``n_access`` and ``n_hex`` count the known formats, ``n_random`` the runs that
