@@ -6,13 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since the epoch, the fraction truncated (floored) first."""
-    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_SECOND)).cast("long")
+    return F.unix_seconds(ts)
 
 
 def minutes_between(start: Column, end: Column) -> Column:
@@ -27,11 +25,11 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    days = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
+    days = F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int")
     return F.date_from_unix_date(days)
 
 
 def utc_hour(ts: Column) -> Column:
     """The timestamp truncated to its UTC hour."""
-    hours = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR))
-    return F.timestamp_micros(hours * F.lit(MICROS_PER_HOUR))
+    hours = F.floor(F.unix_seconds(ts) / F.lit(3_600))
+    return F.timestamp_seconds(hours * F.lit(3_600))

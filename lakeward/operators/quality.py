@@ -25,8 +25,8 @@ class Rule:
     condition: Column
 
 
-def rule_not_null(name: str, col: str) -> Rule:
-    return Rule(name, F.col(col).isNotNull())
+def rule_not_null(name: str, value: Column) -> Rule:
+    return Rule(name, value.isNotNull())
 
 
 def rule_ordered(name: str, first: Column, second: Column) -> Rule:
@@ -34,26 +34,21 @@ def rule_ordered(name: str, first: Column, second: Column) -> Rule:
     return Rule(name, first <= second)
 
 
-def rule_non_negative(col: str) -> Rule:
-    """``<col>_non_negative``: NULL or ``>= 0`` passes."""
-    return Rule(f"{col}_non_negative", F.col(col).isNull() | (F.col(col) >= 0))
+def rule_non_negative(name: str, value: Column) -> Rule:
+    """NULL or ``>= 0`` passes."""
+    return Rule(name, value.isNull() | (value >= 0))
 
 
-def rule_range(name: str, col: str, lo: float, hi: float) -> Rule:
+def rule_range(name: str, value: Column, lo: float, hi: float) -> Rule:
     """Inclusive range; NULL passes."""
-    return Rule(name, F.col(col).isNull() | F.col(col).between(lo, hi))
+    return Rule(name, value.isNull() | value.between(lo, hi))
 
 
 def flag_rows(df: DataFrame, rules: Sequence[Rule], pass_col: str = "dq_pass") -> DataFrame:
-    """One non-null boolean column per rule plus their AND (true when there are no rules).
-
-    Built as a single ``select`` so the analyser sees one projection however many rules exist.
-    """
-    flags = [F.coalesce(r.condition, F.lit(False)).alias(r.name) for r in rules]
-    passed = F.lit(True)
-    for r in rules:
-        passed = passed & F.col(r.name)
-    return df.select("*", *flags).withColumn(pass_col, passed)
+    """One non-null boolean column per rule, and whether none of them is false."""
+    flagged = df.withColumns({rule.name: F.coalesce(rule.condition, F.lit(False)) for rule in rules})
+    outcomes = F.array(F.lit(True), *(F.col(rule.name) for rule in rules))
+    return flagged.withColumn(pass_col, ~F.array_contains(outcomes, False))
 
 
 def failed_rules(flagged: DataFrame, rule_names: Sequence[str], out_col: str = "failed_rules") -> DataFrame:

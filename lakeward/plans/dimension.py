@@ -189,7 +189,7 @@ def trips_with_zone_version(spark: SparkSession, tables_dir: str, ctx: RunContex
     An equi-join on the zone id with the validity interval as a residual condition: each trip
     meets only its own zone's few versions.
     """
-    trips = validate_yellow_trips(spark, tables_dir)
+    trips = validate_yellow_trips(spark, tables_dir, ctx)
     dim = dimension_state(spark, tables_dir, ctx=ctx).dimension
     versions = dim.where(scd2.valid_during(F.col("effective_from"), F.col("effective_to"))).select(
         F.col("location_id").alias("__vid"),

@@ -146,11 +146,11 @@ def pairs_per_block(keyed: DataFrame) -> DataFrame:
 def decision_counts(keyed: DataFrame, high: float = taxi.HIGH_CONFIDENCE, med: float = taxi.MEDIUM_CONFIDENCE) -> DataFrame:
     """Per block: pairs, auto-merge, steward-review and reject counts.
 
-    Only pairs that can reach ``med`` are scored; every other pair is a reject, so rejects are
+    Only pairs that can reach the lower threshold are scored; every other pair is a reject, so rejects are
     the block's pair count less the two scored decisions. Exact, and linear in the records
     apart from the pairs that come close.
     """
-    strong = pairs_from_keys(keyed, high, med, min_confidence=med).groupBy("borough").agg(
+    strong = pairs_from_keys(keyed, high, med, min_confidence=min(high, med)).groupBy("borough").agg(
         F.count_if(F.col("decision") == "AUTO_MERGE").alias("auto_merge"),
         F.count_if(F.col("decision") == "STEWARD_REVIEW").alias("steward_review"),
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from lakeward.operators.quality import (
@@ -45,26 +47,27 @@ YELLOW_COLUMNS = (
 RULE_PICKUP_CANDIDATES = ("tpep_pickup_datetime", "pickup_datetime", "lpep_pickup_datetime", "pickup_ts")
 RULE_DROPOFF_CANDIDATES = ("tpep_dropoff_datetime", "dropoff_datetime", "lpep_dropoff_datetime", "dropoff_ts")
 
-# Amount columns that must not be negative, in rule order.
-NON_NEGATIVE_COLUMNS = ("trip_distance", "fare_amount", "total_amount", "tip_amount", "tolls_amount", "extra")
-
-# Names of all 14 trip rules, in evaluation order.
-TRIP_RULE_NAMES = (
-    "vendor_not_null",
-    "pickup_not_null",
-    "dropoff_not_null",
-    "pickup_before_dropoff",
-    "pu_location_not_null",
-    "do_location_not_null",
-    "trip_distance_non_negative",
-    "fare_amount_non_negative",
-    "total_amount_non_negative",
-    "tip_amount_non_negative",
-    "tolls_amount_non_negative",
-    "extra_non_negative",
-    "passenger_count_range",
-    "ratecode_range",
+# Stand for whichever timestamp columns a table has.
+PICKUP_TIME, DROPOFF_TIME = "pickup time", "dropoff time"
+
+#: The trip rules in evaluation order: name, the columns it needs, and how it is made of them.
+TRIP_RULES: tuple[tuple[str, tuple[str, ...], Callable[..., Rule]], ...] = (
+    ("vendor_not_null", ("VendorID",), rule_not_null),
+    ("pickup_not_null", (PICKUP_TIME,), rule_not_null),
+    ("dropoff_not_null", (DROPOFF_TIME,), rule_not_null),
+    ("pickup_before_dropoff", (PICKUP_TIME, DROPOFF_TIME), rule_ordered),
+    ("pu_location_not_null", ("PULocationID",), rule_not_null),
+    ("do_location_not_null", ("DOLocationID",), rule_not_null),
+    ("trip_distance_non_negative", ("trip_distance",), rule_non_negative),
+    ("fare_amount_non_negative", ("fare_amount",), rule_non_negative),
+    ("total_amount_non_negative", ("total_amount",), rule_non_negative),
+    ("tip_amount_non_negative", ("tip_amount",), rule_non_negative),
+    ("tolls_amount_non_negative", ("tolls_amount",), rule_non_negative),
+    ("extra_non_negative", ("extra",), rule_non_negative),
+    ("passenger_count_range", ("passenger_count",), partial(rule_range, lo=0, hi=8)),
+    ("ratecode_range", ("RatecodeID",), partial(rule_range, lo=1, hi=6)),
 )
+TRIP_RULE_NAMES = tuple(name for name, _, _ in TRIP_RULES)
 
 # Scorecard catalog: rule, quality dimension, business metric, owner, threshold label, action.
 TRIP_SCORECARD_CATALOG = (
@@ -94,29 +97,10 @@ def trip_rules(
     pickup_candidates: Sequence[str] = RULE_PICKUP_CANDIDATES,
     dropoff_candidates: Sequence[str] = RULE_DROPOFF_CANDIDATES,
 ) -> list[Rule]:
-    """The trip rules whose columns exist in ``df``, in the fixed order of ``TRIP_RULE_NAMES``."""
-    cols = set(df.columns)
-    rules: list[Rule] = []
-    if "VendorID" in cols:
-        rules.append(rule_not_null("vendor_not_null", "VendorID"))
-    pickup = column_for(df, pickup_candidates)
-    dropoff = column_for(df, dropoff_candidates)
-    if pickup is not None:
-        rules.append(Rule("pickup_not_null", pickup.isNotNull()))
-    if dropoff is not None:
-        rules.append(Rule("dropoff_not_null", dropoff.isNotNull()))
-    if pickup is not None and dropoff is not None:
-        rules.append(rule_ordered("pickup_before_dropoff", pickup, dropoff))
-    if "PULocationID" in cols:
-        rules.append(rule_not_null("pu_location_not_null", "PULocationID"))
-    if "DOLocationID" in cols:
-        rules.append(rule_not_null("do_location_not_null", "DOLocationID"))
-    rules += [rule_non_negative(c) for c in NON_NEGATIVE_COLUMNS if c in cols]
-    if "passenger_count" in cols:
-        rules.append(rule_range("passenger_count_range", "passenger_count", 0, 8))
-    if "RatecodeID" in cols:
-        rules.append(rule_range("ratecode_range", "RatecodeID", 1, 6))
-    return rules
+    """The trip rules whose columns ``df`` has, in order."""
+    times = {PICKUP_TIME: column_for(df, pickup_candidates), DROPOFF_TIME: column_for(df, dropoff_candidates)}
+    known = {name: F.col(name) for name in df.columns} | {role: time for role, time in times.items() if time is not None}
+    return [make(name, *map(known.get, needs)) for name, needs, make in TRIP_RULES if known.keys() >= set(needs)]
 
 
 def flag_trips(df: DataFrame, **candidates) -> tuple[DataFrame, list[str]]:

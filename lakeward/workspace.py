@@ -1,12 +1,13 @@
 """Where jobs keep intermediate tables, checkpoints and their own outputs.
 
 On a cluster the shared folder is the one named by ``spark.checkpoint.dir``. When the session
-leaves it unset (a laptop or a test), a folder under the SQL warehouse is used and registered as
+runs on one machine and leaves it unset, a folder under the SQL warehouse is used and registered as
 the checkpoint directory, so ``DataFrame.checkpoint()`` works either way.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_lakeward_checkpoints"

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import itertools
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeward.context import RunContext
+from lakeward.functions.temporal import utc_date, utc_hour
 from lakeward.operators.matching import candidate_pairs, connected_components, golden_records, match_keys
-from lakeward.plans import feeds, lake, matching, quality, workflows
+from lakeward.operators.prepare import validated_layer
+from lakeward.plans import feeds, lake, lifecycle, matching, quality, workflows
 from lakeward.plans.tables import load
-from lakeward.sources.files import read_csv, read_feed, read_first_available, replace_partitions, write_csv_report
+from lakeward.sources.files import read_csv, read_feed, read_first_available, replace_partitions, write_csv_report, write_partitioned
 
 LOOKUP = "LocationID bigint, Borough string, Zone string, service_zone string"
 
@@ -167,7 +169,7 @@ def test_failed_gate_publishes_nothing(spark, sf0001):
     assert report.status == "STOPPED_AT_GATE" and not report.dq_ok
     folder = report.run_folder
     assert os.path.exists(f"{folder}/quality/quarantine")
-    for published in ("quality/clean", "golden_zone_master", "orphan_trips", "steward_queue"):
+    for published in ("curated", "quality/clean", "golden_zone_master", "orphan_trips", "steward_queue"):
         assert not os.path.exists(f"{folder}/{published}")
 
 
@@ -176,7 +178,8 @@ def test_passing_gate_publishes_clean_rows(spark, sf0001):
 
     report = workflows.lake_governed_run(spark, sf0001).collect()[0]
     assert report.status == "SUCCEEDED" and report.quality_source == "CURATED"
-    assert os.path.exists(f"{report.run_folder}/quality/clean") and report.orphan_rows > 0
+    assert spark.read.parquet(f"{report.run_folder}/curated").count() == report.passed_rows < report.curated_rows
+    assert report.orphan_rows > 0
 
 
 def test_match_keys_accepts_zone_name(spark):
@@ -193,3 +196,26 @@ def test_csv_inference(spark, scratch_dir):
 def test_pair_work_is_not_coalesced_into_one_task(spark, sf001):
     pairs = matching.zone_match_pairs(spark, sf001)
     assert pairs.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_backfill_empties_dates_without_rows(spark, sf0001, scratch_dir):
+    raw = spark.read.parquet(f"{sf0001}/yellow_trips.parquet")
+    ctx, path = RunContext(), f"{scratch_dir}/validated"
+    write_partitioned(validated_layer(raw, ctx), path, ["pickup_date"])
+    before = {row["pickup_date"]: row["count"] for row in spark.read.parquet(path).groupBy("pickup_date").count().collect()}
+    gone = date(2024, 1, 15)
+    left = raw.where(~F.col("tpep_pickup_datetime").between("2024-01-15", "2024-01-16"))
+    for _ in range(2):
+        workflows.backfill_dates(spark, left, path, [gone, date(2024, 2, 29)], ctx)
+        after = {row["pickup_date"]: row["count"] for row in spark.read.parquet(path).groupBy("pickup_date").count().collect()}
+        assert before[gone] > 0 and after == {day: n for day, n in before.items() if day != gone}
+
+
+def test_dates_in_the_far_future(spark):
+    row = spark.sql("select timestamp'2300-01-01 23:59:59.999999' as ts").select(utc_date(F.col("ts")).alias("day"), utc_hour(F.col("ts")).cast("string").alias("hour")).first()
+    assert row["day"] == date(2300, 1, 1) and row["hour"] == "2300-01-01 23:00:00"
+
+
+def test_orphans_carry_the_run_clock(spark, sf0001):
+    ctx = RunContext().with_(now=datetime(2025, 6, 1, tzinfo=timezone.utc))
+    assert lifecycle.orphan_trips(spark, sf0001, ctx).select(F.unix_seconds("ingested_at")).first()[0] == int(ctx.now.timestamp())
