@@ -27,7 +27,7 @@ from lakeward.workspace import materialize
 WORD = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Documents are handled in pieces of about this many bytes together.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 250_000
 #: Suffixes that a task holds before it sends them on, and suffixes it compares at once.
 HELD_ROWS, PART_ROWS = 300_000, 20_000
 BYTE_HASHES = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) ^ (np.arange(1, 257, dtype=np.uint64) << np.uint64(7))
@@ -88,7 +88,7 @@ class Suffixes(NamedTuple):
     def pack(self, length: int) -> bytes:
         used = np.arange(self.text.shape[1]) < self.strings[:, None] + np.int64(length - 1)
         columns = [np.array([len(self.doc)]), *self[:5], self.text[used]]
-        return pa.Codec("zstd", 3).compress(b"".join(column.tobytes() for column in columns), asbytes=True)
+        return pa.Codec("zstd", 9).compress(b"".join(column.tobytes() for column in columns), asbytes=True)
 
 
 def unpack(packed: bytes, size: int, length: int) -> Suffixes:
@@ -319,7 +319,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = rows.join(again, "order", "left").withColumn("part", F.when(F.col("again"), F.col("part")).otherwise(0)).drop("again")
     long_enough = rows.where(F.octet_length("text") >= length).select(F.col("order").alias("doc_id"), "part", "text")
     spans = repeated_spans(long_enough, length, range_bytes)
-    spans = spans.distinct().groupBy(F.col("doc_id").alias("order"), "part").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = spans.groupBy(F.col("doc_id").alias("order"), "part").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     @F.arrow_udf("kept binary, n_spans long")
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
