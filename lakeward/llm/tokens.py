@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_MERGE = np.iinfo(np.int32).max
 #: Pre-tokens handled at once, and pre-tokens whose counts a worker remembers.
-BLOCK, REMEMBERED = 400_000, 1_000_000
+BLOCK, REMEMBERED = 200_000, 600_000
 
 
 def printable_bytes() -> list[str]:
