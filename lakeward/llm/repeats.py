@@ -168,43 +168,67 @@ def part_hash(sums: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
     return (value ^ (value >> np.uint64(31))) * MIX
 
 
+def suffix_hashes(rows: Suffixes, length: int) -> np.ndarray:
+    """Three hashes of every suffix, a row each: of its leading bytes with half of a string's other
+    bytes behind them, of those with the half before them, and of all its bytes. A shared string
+    reaches one of the halves. A half that the suffix lacks is hashed as its document."""
+    half = (length - WORD) // 2
+    result = np.empty((3, len(rows.doc)), np.uint64)
+    for first in range(0, len(rows.doc), PART_ROWS):
+        here = slice(first, first + PART_ROWS)
+        sums, right, strings = prefix_hashes(rows.text[here]), rows.at[here].astype(np.int64), rows.strings[here].astype(np.int64)
+        own = rows.doc[here].view(np.uint64)
+        fits = right + WORD + half <= strings + length - 1
+        result[0, here] = np.where(fits, part_hash(sums, np.where(fits, right, 0), WORD + half), own)
+        result[1, here] = np.where(right >= half, part_hash(sums, np.maximum(right - half, 0), WORD + half), own)
+        result[2, here] = (sums[-1] * MIX + right.astype(np.uint64)) * MIX + strings.astype(np.uint64)
+    return result
+
+
+def string_hashes(rows: Suffixes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, suffix, place among the suffix's strings) of every string."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for first in range(0, len(rows.doc), PART_ROWS):
+        sums = prefix_hashes(rows.text[first : first + PART_ROWS])
+        hashes = sums[length:] - sums[:-length] * np.uint64(pow(int(MIX), length, 2**64))
+        row, offset = np.nonzero(np.arange(len(hashes)) < rows.strings[first : first + PART_ROWS, None])
+        found.append((hashes[offset, row], row + first, offset))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
 def repeated_strings(rows: Suffixes, length: int, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(repeats, open ones) among the suffixes of one range.
 
-    Repeats are (doc, part, start) of strings that also start in a smaller document of the range. Open
-    are (hash, leading bytes, doc, part, start) of the smallest documents' strings whose leading bytes
-    other ranges hold as well, those in ``spread``.
+    Repeats are (doc, part, start, end) of bytes covered by strings that also start in a smaller
+    document of the range. Open are (hash, leading bytes, doc, part, start) of the smallest
+    documents' strings whose leading bytes other ranges hold as well, those in ``spread``.
     """
-    found, still = [np.zeros((3, 0), np.int64)], [np.zeros((5, 0), np.int64)]
+    found, still = [np.zeros((4, 0), np.int64)], [np.zeros((5, 0), np.int64)]
     leads = leads_of(rows)
-    # suffixes with equal leading bytes stay together, and no part takes much memory
+    # suffixes with equal leading bytes stay together; they are hashed a part at a time
     parts = len(leads) // PART_ROWS + 1
     part = (leads * MIX >> np.uint64(40)) % np.uint64(parts)
-    half = (length - WORD) // 2
     for number in range(parts):
         chosen = np.flatnonzero(part == number)
         chosen = chosen[np.argsort(rows.doc[chosen], kind="stable")]
         some, lead = rows.take(chosen), leads[chosen]
-        crossing = np.isin(lead, spread)
-        sums = prefix_hashes(some.text)
-        # a shared string reaches half its free bytes to the right of the anchor or to its left
-        right = some.at.astype(np.int64)
-        fits = right + WORD + half <= some.strings + np.int64(length - 1)
-        ahead = part_hash(sums, np.where(fits, right, 0), WORD + half)
-        behind = part_hash(sums, np.maximum(right - half, 0), WORD + half)
-        keep = crossing | (fits & shared_by_documents(np.where(fits, ahead, some.doc.view(np.uint64)), some.doc))
-        keep |= (right >= half) & shared_by_documents(np.where(right >= half, behind, some.doc.view(np.uint64)), some.doc)
-        some, lead, crossing, sums = some.take(keep), lead[keep], crossing[keep], sums[:, keep]
-        hashes = sums[length:] - sums[:-length] * np.uint64(pow(int(MIX), length, 2**64))
-        row, offset = np.nonzero(np.arange(len(hashes)) < some.strings[:, None])
-        keys = hashes[offset, row]
+        ahead, behind, whole = suffix_hashes(some, length)
+        # a suffix that a smaller document has with all its strings needs no closer look
+        _, first, group = np.unique(whole, return_index=True, return_inverse=True)
+        copied = some.doc > some.doc[first][group]
+        copies = some.take(copied)
+        found.append(np.vstack([copies.doc, copies.part, copies.start, copies.start + copies.strings.astype(np.int64) + length - 1]))
+        some, lead, ahead, behind = some.take(~copied), lead[~copied], ahead[~copied], behind[~copied]
+        keep = np.isin(lead, spread) | shared_by_documents(ahead, some.doc) | shared_by_documents(behind, some.doc)
+        some, lead = some.take(keep), lead[keep]
+        keys, row, offset = string_hashes(some, length)
         order = np.argsort(keys, kind="stable")
-        row, offset, keys = row[order], offset[order], keys[order]
+        keys, row, offset = keys[order], row[order], offset[order]
         docs, places = some.doc[row], np.vstack([some.doc[row], some.part[row], some.start[row] + offset])
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
         repeats = docs > np.repeat(docs[first], np.diff(np.r_[first, len(keys)]))
-        found.append(places[:, repeats])
-        left = ~repeats & crossing[row]
+        found.append(joined(places[:, repeats], length))
+        left = ~repeats & np.isin(lead, spread)[row]
         still.append(np.vstack([keys[left].view(np.int64), lead[row[left]].view(np.int64), places[:, left]]))
     return np.hstack(found), np.hstack(still)
 
@@ -242,7 +266,8 @@ def repeated_spans(texts: DataFrame, length: int = 50, range_bytes: int = 4_000_
     splitters = np.zeros(0, np.uint64)
     if count > 1:
         share = min(1.0, 40 * count / total[1])
-        some = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+        # drawn by id: copies of one text must not all be in the sample, or all missing
+        some = texts.where(F.pmod(F.xxhash64("doc_id", "part"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
         leads = np.sort(np.array([row[0] for row in some.mapInArrow(sample, longs("lead")).collect()], np.int64))
         if len(leads):
             splitters = leads[np.arange(1, count) * len(leads) // count].view(np.uint64) ^ np.uint64(1 << 63)
@@ -271,8 +296,7 @@ def repeated_spans(texts: DataFrame, length: int = 50, range_bytes: int = 4_000_
     def compare(table: pa.Table) -> pa.Table:
         parts = (unpack(rows.as_py(), size.as_py(), length) for size, rows in zip(table["size"], table["rows"], strict=True))
         rows = Suffixes(*map(np.concatenate, zip(*parts, strict=True)))
-        repeats, undecided = repeated_strings(rows, length, spread)
-        spans = joined(repeats, length)
+        spans, undecided = repeated_strings(rows, length, spread)
         columns = [[pa.nulls(n, pa.int64())] * 2 for n in (spans.shape[1], undecided.shape[1])]
         names = ["string", "lead", "doc_id", "part", "start", "end"]
         return pa.concat_tables([
