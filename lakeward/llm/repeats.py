@@ -85,21 +85,30 @@ class Suffixes(NamedTuple):
     def take(self, chosen: np.ndarray) -> Suffixes:
         return Suffixes(*(column[chosen] for column in self))
 
-    def pack(self, length: int) -> bytes:
+    def pack(self, length: int) -> tuple[bytes, bytes]:
+        """The numbers and the bytes, each compressed by itself because they look different. Of the
+        numbers, first all lowest bytes are written, then the next ones."""
         used = np.arange(self.text.shape[1]) < self.strings[:, None] + np.int64(length - 1)
-        columns = [np.array([len(self.doc)]), *self[:5], self.text[used]]
-        return pa.Codec("zstd", 9).compress(b"".join(column.tobytes() for column in columns), asbytes=True)
+        numbers = b"".join(column.view(np.uint8).reshape(len(column), -1).T.tobytes() for column in self[:5])
+        codec = pa.Codec("zstd", 9)
+        return codec.compress(numbers, asbytes=True), codec.compress(self.text[used].tobytes(), asbytes=True)
 
 
-def unpack(packed: bytes, size: int, length: int) -> Suffixes:
-    data = pa.decompress(packed, size, "zstd", asbytes=True)
-    count, at, columns = int.from_bytes(data[:8], "little"), 8, []
-    for kind in ("<i8", "<i8", "<i4", "u1", "u1"):
-        columns.append(np.frombuffer(data, kind, count, at))
-        at += columns[-1].nbytes
-    text = np.zeros((count, 2 * length - WORD), np.uint8)
-    text[np.arange(text.shape[1]) < columns[3][:, None] + np.int64(length - 1)] = np.frombuffer(data, np.uint8, offset=at)
-    return Suffixes(*columns, text)
+#: Types of the numbers of ``Suffixes``.
+NUMBERS = tuple(map(np.dtype, ("<i8", "<i8", "<i4", "u1", "u1")))
+
+
+def unpack(count: int, numbers: bytes, text: bytes, length: int) -> Suffixes:
+    data = np.frombuffer(pa.decompress(numbers, count * sum(kind.itemsize for kind in NUMBERS), "zstd", asbytes=True), np.uint8)
+    at, columns = 0, []
+    for kind in NUMBERS:
+        by_place = data[at : at + count * kind.itemsize].reshape(kind.itemsize, count)
+        columns.append(np.ascontiguousarray(by_place.T).view(kind).ravel())
+        at += by_place.size
+    used = np.arange(2 * length - WORD) < columns[3][:, None] + np.int64(length - 1)
+    rows = np.zeros(used.shape, np.uint8)
+    rows[used] = np.frombuffer(pa.decompress(text, int(used.sum()), "zstd", asbytes=True), np.uint8)
+    return Suffixes(*columns, rows)
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -203,7 +212,7 @@ def repeated_strings(rows: Suffixes, length: int, spread: np.ndarray) -> tuple[n
     document of the range. Open are (hash, leading bytes, doc, part, start) of the smallest
     documents' strings whose leading bytes other ranges hold as well, those in ``spread``.
     """
-    found, still = [np.zeros((4, 0), np.int64)], [np.zeros((5, 0), np.int64)]
+    found, still = [np.zeros((3, 0), np.int64)], [np.zeros((5, 0), np.int64)]
     leads = leads_of(rows)
     # suffixes with equal leading bytes stay together; they are hashed a part at a time
     parts = len(leads) // PART_ROWS + 1
@@ -213,11 +222,12 @@ def repeated_strings(rows: Suffixes, length: int, spread: np.ndarray) -> tuple[n
         chosen = chosen[np.argsort(rows.doc[chosen], kind="stable")]
         some, lead = rows.take(chosen), leads[chosen]
         ahead, behind, whole = suffix_hashes(some, length)
-        # a suffix that a smaller document has with all its strings needs no closer look
+        # a suffix that a smaller document has with all its strings needs no closer look; its first
+        # and last string cover all bytes
         _, first, group = np.unique(whole, return_index=True, return_inverse=True)
         copied = some.doc > some.doc[first][group]
         copies = some.take(copied)
-        found.append(np.vstack([copies.doc, copies.part, copies.start, copies.start + copies.strings.astype(np.int64) + length - 1]))
+        found += [np.vstack([copies.doc, copies.part, copies.start + more]) for more in (0, copies.strings.astype(np.int64) - 1)]
         some, lead, ahead, behind = some.take(~copied), lead[~copied], ahead[~copied], behind[~copied]
         keep = np.isin(lead, spread) | shared_by_documents(ahead, some.doc) | shared_by_documents(behind, some.doc)
         some, lead = some.take(keep), lead[keep]
@@ -227,10 +237,10 @@ def repeated_strings(rows: Suffixes, length: int, spread: np.ndarray) -> tuple[n
         docs, places = some.doc[row], np.vstack([some.doc[row], some.part[row], some.start[row] + offset])
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
         repeats = docs > np.repeat(docs[first], np.diff(np.r_[first, len(keys)]))
-        found.append(joined(places[:, repeats], length))
+        found.append(places[:, repeats])
         left = ~repeats & np.isin(lead, spread)[row]
         still.append(np.vstack([keys[left].view(np.int64), lead[row[left]].view(np.int64), places[:, left]]))
-    return np.hstack(found), np.hstack(still)
+    return joined(np.hstack(found), length), np.hstack(still)
 
 
 def joined(places: np.ndarray, length: int) -> np.ndarray:
@@ -283,8 +293,9 @@ def repeated_spans(texts: DataFrame, length: int = 50, range_bytes: int = 4_000_
             order = np.argsort(target, kind="stable")
             first = np.flatnonzero(np.r_[True, np.diff(target[order]) != 0]) if len(order) else np.zeros(0, np.int64)
             parts = [rows.take(part) for part in np.split(order, first[1:])] if len(order) else []
-            sizes = [8 + len(part.doc) * (22 + length - 1) + int(part.strings.sum(dtype=np.int64)) for part in parts]
-            return pa.record_batch([pa.array(target[order][first], pa.int64()), pa.array(sizes, pa.int64()), pa.array([part.pack(length) for part in parts], pa.binary())], ["range", "size", "rows"])
+            counts, packs = [len(part.doc) for part in parts], [part.pack(length) for part in parts]
+            columns = [target[order][first], counts, *([pack[k] for pack in packs] for k in (0, 1))]
+            return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)], ["range", "n", "numbers", "rows"])
 
         for block in blocks(batches):
             held.append(suffixes(*block, length))
@@ -294,7 +305,7 @@ def repeated_spans(texts: DataFrame, length: int = 50, range_bytes: int = 4_000_
             yield packed()
 
     def compare(table: pa.Table) -> pa.Table:
-        parts = (unpack(rows.as_py(), size.as_py(), length) for size, rows in zip(table["size"], table["rows"], strict=True))
+        parts = (unpack(*(value.as_py() for value in row), length) for row in zip(table["n"], table["numbers"], table["rows"], strict=True))
         rows = Suffixes(*map(np.concatenate, zip(*parts, strict=True)))
         spans, undecided = repeated_strings(rows, length, spread)
         columns = [[pa.nulls(n, pa.int64())] * 2 for n in (spans.shape[1], undecided.shape[1])]
@@ -304,7 +315,7 @@ def repeated_spans(texts: DataFrame, length: int = 50, range_bytes: int = 4_000_
             pa.table([*map(pa.array, undecided), columns[1][0]], names),
         ])
 
-    dealt = texts.select("doc_id", "part", "text").mapInArrow(deal, "range long, size long, rows binary")
+    dealt = texts.select("doc_id", "part", "text").mapInArrow(deal, "range long, n long, numbers binary, rows binary")
     compared = dealt.groupBy("range").applyInArrow(compare, longs("string", "lead", "doc_id", "part", "start", "end"))
     compared = materialize(compared, "repeats")
     across = compared.where("string is not null")
