@@ -1,9 +1,10 @@
 """Near-duplicate vectors: cells of spherical k-means, and blocked cosine products within them.
 
-A vector's partners lie in its own cell or just behind the border of another one. So each vector
-is also copied to the cells whose border is closer than two linked vectors can be apart; then every
-vector meets all its partners in its own cell, and no link is lost. Cells with many vectors are cut
-into square tiles, each small enough for one matrix product.
+A vector's partners lie in its own cell or just behind the border of another one. Of two linked
+vectors in different cells, at least one is closer to the border than half the distance that links
+can span. So each vector is also copied to the cells whose border is that close; then linked vectors
+meet in the cell of one of them, and no link is lost. Cells with many vectors are cut into square
+tiles, each small enough for one matrix product.
 """
 
 from __future__ import annotations
@@ -30,26 +31,39 @@ def unit_rows(vectors: pa.Array, width: int | None = None) -> np.ndarray:
 
 
 def fit_cells(vectors: DataFrame, cell_rows: int, sample_rows: int, max_cells: int) -> np.ndarray:
-    """Centroids fitted to about ``sample_rows`` vectors, one for every ``cell_rows`` vectors but no
-    more than ``max_cells``; beyond that cells grow and have more tiles."""
-    count, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    """Centroids fitted to about ``sample_rows`` vectors, one for every ``cell_rows`` vectors of the
+    most frequent label but no more than ``max_cells``; beyond that cells grow and have more tiles."""
+    labels = vectors.groupBy("label").agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("width"))
+    count, largest, width = labels.agg(F.sum("n"), F.max("n"), F.max("width")).first()
     if not count:
         return np.zeros((0, 0))
     share = int(min(1.0, sample_rows / count) * 1_000_000) + 1
     sample = vectors.where(F.pmod("node", F.lit(1_000_000)) < share).select("embedding").toArrow()["embedding"].combine_chunks()
     if not len(sample):
         return np.eye(1, width)
-    return spherical_kmeans(unit_rows(sample, width), max(1, min(max_cells, count // cell_rows)))
+    return spherical_kmeans(unit_rows(sample, width), max(1, min(max_cells, largest // cell_rows)))
 
 
 def compare_tile(table: pa.Table, min_cosine: float) -> pa.Table:
-    """Link counts of the tile's own vectors, and links that join what is linked in it."""
+    """Link counts, and links that join what is linked in the tile.
+
+    Two vectors of different cells may meet in both. Only the cell with the lower number counts
+    their link then, for both of them.
+    """
     home, other = table["is_home"].to_numpy(), table["is_other"].to_numpy()
     vectors = unit_rows(table["embedding"].combine_chunks())
     nodes, copies = table["node"].to_numpy(), table["copies"].to_numpy()
     near = vectors[home] @ vectors[other].T >= min_cosine
     same = nodes[home][:, None] == nodes[other]
-    counts = (near & ~same) @ copies[other]
+    cell, other_cells = table["cell"][0].as_py(), table["home_cell"].to_numpy()[other]
+    visited = table["cells"].combine_chunks().filter(table["is_home"].combine_chunks())
+    visits = np.zeros((int(home.sum()), int(max(other_cells.max(initial=0), np.max(visited.flatten(), initial=0))) + 1), bool)
+    visits[np.repeat(np.arange(len(visits)), np.diff(visited.offsets)), visited.flatten()] = True
+    visits[:, cell:] = False
+    counted = near & ~same & ~visits[:, other_cells]
+    guests = other_cells != cell
+    ids = np.r_[nodes[home], nodes[other][guests]]
+    counts = np.r_[counted @ copies[other], copies[home] @ counted[:, guests]]
     rows, columns = np.flatnonzero((near & ~same).any(axis=1)), np.flatnonzero((near & ~same).any(axis=0))
     near = (near | same)[np.ix_(rows, columns)]
     ours, theirs = nodes[home][rows], nodes[other][columns]
@@ -65,7 +79,7 @@ def compare_tile(table: pa.Table, min_cosine: float) -> pa.Table:
     links = links[:, links[0] != links[1]]
     linked = counts > 0
     return pa.table({
-        "node": np.r_[nodes[home][linked], links[0]],
+        "node": np.r_[ids[linked], links[0]],
         "n": pa.array([*counts[linked].tolist(), *[None] * links.shape[1]], pa.int64()),
         "other": pa.array([*[None] * int(linked.sum()), *links[1].tolist()], pa.int64()),
     })
@@ -104,19 +118,22 @@ def link_vectors(
     classes = materialize(classes, "embeddings")
     centroids = fit_cells(classes, cell_rows, sample_rows, max_cells)
     apart = np.linalg.norm(centroids[:, None] - centroids[None], axis=2)
-    reach = np.sqrt(2 - 2 * min_cosine) + 1e-9
+    reach = np.sqrt(2 - 2 * min_cosine) / 2 + 1e-9
 
-    @F.arrow_udf("array<struct<cell int, is_home boolean>>")
-    def cells(vectors: pa.Array) -> pa.Array:
-        found = []
+    @F.arrow_udf("struct<home_cell int, cells array<int>>")
+    def place(vectors: pa.Array) -> pa.Array:
+        homes, found = [], []
         for first in range(0, len(vectors), 1000):
             cosines = unit_rows(vectors[first : first + 1000], centroids.shape[1]) @ centroids.T
             own = cosines.argmax(axis=1)
             near = cosines.max(axis=1, keepdims=True) - cosines <= reach * apart[own]
-            found += [[{"cell": int(c), "is_home": bool(c == home)} for c in np.flatnonzero(row)] for home, row in zip(own, near, strict=True)]
-        return pa.array(found, pa.list_(pa.struct([("cell", pa.int32()), ("is_home", pa.bool_())])))
+            homes += own.tolist()
+            found += [np.flatnonzero(row) for row in near]
+        return pa.StructArray.from_arrays([pa.array(homes, pa.int32()), pa.array(found, pa.list_(pa.int32()))], ["home_cell", "cells"])
 
-    placed = materialize(classes.select("node", "label", "copies", "embedding", F.explode(cells("embedding")).alias("c")).select("*", "c.*").drop("c"), "embeddings")
+    placed = classes.withColumn("place", place("embedding")).select("node", "label", "copies", "embedding", "place.*")
+    placed = placed.withColumn("cell", F.explode("cells")).withColumn("is_home", F.col("cell") == F.col("home_cell"))
+    placed = materialize(placed.withColumn("cells", F.when(F.col("is_home"), F.col("cells"))), "embeddings")
     tiles = materialize(placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks")), "embeddings")
     block = F.pmod("node", F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -125,7 +142,7 @@ def link_vectors(
     as_other = F.filter(as_other, lambda t: ~F.col("is_home") | (t["row"] != F.col("block")))
     dealt = placed.join(tiles, ["label", "cell"]).withColumn("block", block)
     dealt = dealt.withColumn("t", F.explode(F.when(F.col("is_home"), F.concat(as_home, as_other)).otherwise(as_other)))
-    dealt = dealt.select("label", "cell", "t.*", "node", "copies", "embedding")
+    dealt = dealt.select("label", "cell", "t.*", "node", "copies", "embedding", "home_cell", "cells")
     compared = dealt.groupBy("label", "cell", "row", "column").applyInArrow(lambda table: compare_tile(table, min_cosine), "node long, n long, other long")
     compared = materialize(compared, "embeddings")
 
