@@ -359,13 +359,14 @@ def approve_version(
     return new_dim, new_control
 
 
-def rollback_rows(dim: DataFrame, run_id: str, rolled_back: Sequence[str]) -> DataFrame:
+def rollback_rows(dim: DataFrame, run_id: str, rolled_back: Sequence[str], mark: str | None = None) -> DataFrame:
     """Undo ``run_id`` for every key whose current row came from it.
 
     That row closes at its own start (an empty interval); the key's latest row, by
     ``(effective_from, version_number)``, from a run that is neither ``run_id`` nor in
     ``rolled_back`` reopens; rolled-back rows skipped over close at their own start too. Keys
-    changed later by another run are untouched; approval columns stay.
+    changed later by another run are untouched; approval columns stay. ``mark`` names a further
+    boolean column that is true for the current rows that were closed.
     """
     skipped_runs = sorted(set(rolled_back) | {run_id})
     key = Window.partitionBy(KEY)
@@ -387,8 +388,9 @@ def rollback_rows(dim: DataFrame, run_id: str, rolled_back: Sequence[str]) -> Da
             "effective_to": F.when(reopen, F.lit(None).cast("timestamp"))
             .when(close, F.col("effective_from"))
             .otherwise(F.col("effective_to")),
+            **({mark: close & F.col("is_current")} if mark else {}),
         }
-    ).select(*DIM_COLUMNS)
+    ).select(*DIM_COLUMNS, *([mark] if mark else []))
 
 
 def rollback_version(
@@ -424,9 +426,13 @@ def rollback_version(
 
 
 def rollback_audit_rows(actions: DataFrame) -> DataFrame:
-    """One keyless ROLLBACK audit row per effective rollback action (run_id, acted_at, actor)."""
-    return actions.select(
-        stable_id_expr("'audit'", "run_id", "'ROLLBACK'", "unix_micros(acted_at)").alias("audit_id"),
+    """One keyless ROLLBACK audit row per effective rollback action (run_id, acted_at, actor).
+
+    Rollbacks of one run at one instant are numbered, so that their ids differ.
+    """
+    repeats = Window.partitionBy("run_id", "acted_at").orderBy("actor")
+    return actions.withColumn("__repeat", F.row_number().over(repeats)).select(
+        stable_id_expr("'audit'", "run_id", "'ROLLBACK'", "unix_micros(acted_at)", "__repeat").alias("audit_id"),
         "run_id",
         F.lit("ROLLBACK").alias("action_type"),
         F.lit(None).cast("long").alias(KEY),
@@ -447,6 +453,8 @@ def rollback_audit_rows(actions: DataFrame) -> DataFrame:
 class DimensionState:
     """Outputs of a replay: the dimension, its version control, change audit and feed checks.
 
+    ``closed_versions`` has a row (key, borough, ``closed_at``) for each current version that a
+    rollback closed.
     The change audit is assembled on first use, so readers of the dimension alone never plan it.
     """
 
@@ -455,6 +463,7 @@ class DimensionState:
     dq_results: DataFrame
     applied_runs: DataFrame
     effective_actions: DataFrame
+    closed_versions: DataFrame
     audit_builder: Callable[[], DataFrame]
     _audit: DataFrame | None = None
 
@@ -511,6 +520,7 @@ def replay(
 
     dim = empty_dimension(spark)
     audits: list[DataFrame] = []
+    closed = dim.select(KEY, "borough", F.col("effective_to").alias("closed_at"))
     rolled_back: list[str] = []
     lower = None
     for step in [*rollbacks, None]:
@@ -524,7 +534,10 @@ def replay(
         dim = dimension_after(dim, classified, actor)
         if step is not None:
             # The dimension after a rollback is the base of everything that follows: cut here.
-            dim = materialize(rollback_rows(dim, step["run_id"], rolled_back), "scd2_replay/dimension")
+            marked = materialize(rollback_rows(dim, step["run_id"], rolled_back, "__closed"), "scd2_replay/dimension")
+            dim = marked.select(*DIM_COLUMNS)
+            closed_at = F.timestamp_micros(F.lit(step["acted_us"])).alias("closed_at")
+            closed = closed.unionByName(marked.where("__closed").select(KEY, "borough", closed_at))
             rolled_back.append(step["run_id"])
             lower = step["acted_us"]
 
@@ -554,6 +567,7 @@ def replay(
         dq_results=dq,
         applied_runs=applied,
         effective_actions=effective,
+        closed_versions=closed,
         audit_builder=assemble_audit,
     )
 

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.context import RunContext
+from lakeward.functions.temporal import utc_date
 from lakeward.functions.text import normalize_text
 from lakeward.operators import scd2
 from lakeward.operators.audit import compliance_report, run_ledger
 from lakeward.plans.lake import validate_yellow_trips
 from lakeward.plans.matching import golden_zone_master
 from lakeward.plans.tables import load
+from lakeward.plans.taxi import YELLOW_COLUMNS
 from lakeward.sources.files import write_table
 from lakeward.workspace import new_run_folder
 
@@ -84,24 +86,40 @@ def _resolve_run(state: scd2.DimensionState, run_id: str | None) -> str | None:
     return row["r"]
 
 
+def _written_dimension(spark: SparkSession, job: str, dim: DataFrame, control: DataFrame, audit: DataFrame) -> DataFrame:
+    folder = new_run_folder(spark, job)
+    write_table(control, f"{folder}/mdm_version_control")
+    write_table(audit, f"{folder}/zone_change_audit")
+    write_table(dim, f"{folder}/zone_dim_scd2")
+    return spark.read.parquet(f"{folder}/zone_dim_scd2")
+
+
 def approve_zone_version(
     spark: SparkSession, tables_dir: str, run_id: str | None = None, ctx: RunContext = DEFAULT_CTX
 ) -> DataFrame:
-    """The dimension after a steward approves ``run_id`` (default: the latest applied run)."""
+    """The dimension after a steward approves ``run_id`` (default: the latest applied run).
+
+    Writes the dimension, its version control and the change audit, and returns the written
+    dimension.
+    """
     state = dimension_state(spark, tables_dir, with_actions=False, ctx=ctx)
     target = _resolve_run(state, run_id)
-    dim, _ = scd2.approve_version(state.dimension, state.version_control, target, ctx.now, ctx.actor)
-    return dim
+    dim, control = scd2.approve_version(state.dimension, state.version_control, target, ctx.now, ctx.actor)
+    return _written_dimension(spark, "approve_zone_version", dim, control, state.change_audit)
 
 
 def rollback_zone_version(
     spark: SparkSession, tables_dir: str, run_id: str | None = None, ctx: RunContext = DEFAULT_CTX
 ) -> DataFrame:
-    """The dimension after rolling back ``run_id`` (default: the latest applied run)."""
+    """The dimension after rolling back ``run_id`` (default: the latest applied run).
+
+    Writes the dimension, its version control and the change audit with the rollback's row, and
+    returns the written dimension.
+    """
     state = dimension_state(spark, tables_dir, with_actions=False, ctx=ctx)
     target = _resolve_run(state, run_id)
-    dim, _, _ = scd2.rollback_version(state.dimension, state.version_control, target, ctx.now, ctx.actor)
-    return dim
+    dim, control, logged = scd2.rollback_version(state.dimension, state.version_control, target, ctx.now, ctx.actor)
+    return _written_dimension(spark, "rollback_zone_version", dim, control, state.change_audit.unionByName(logged))
 
 
 def write_dimension_state(state: scd2.DimensionState, folder: str) -> None:
@@ -209,6 +227,53 @@ def trips_with_zone_version(spark: SparkSession, tables_dir: str, ctx: RunContex
     return trips.join(versions, cond, "left").drop("__vid", "__from", "__to")
 
 
+def trip_zone_version_drift(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
+    """Validated trips whose pickup zone was in another borough at pickup time than it is today.
+
+    Boundary changes are runs of their own, each applied when its last row arrived. Only versions
+    whose borough differs from the current one meet the trips.
+    """
+    feed, events = _inputs(spark, tables_dir)
+    changes = load(spark, tables_dir, "zone_boundary_changes")
+    arrivals = changes.groupBy("run_id").agg(F.max("ingested_at").alias("event_at"))
+    dim = scd2.replay(
+        feed.unionByName(changes),
+        events.select("run_id", "event_at").unionByName(arrivals),
+        load(spark, tables_dir, "steward_actions"),
+        ctx.actor,
+    ).dimension
+    now = dim.where("is_current").select("location_id", F.col("borough").alias("borough_now"))
+    versions = dim.where(scd2.valid_during(F.col("effective_from"), F.col("effective_to"))).select(
+        "location_id", F.col("borough").alias("borough_at_pickup"), "effective_from", "effective_to"
+    )
+    moved = versions.join(now, "location_id").where("borough_at_pickup <> borough_now")
+    trips = validate_yellow_trips(spark, tables_dir, ctx)
+    during = (F.col("effective_from") <= F.col("pickup_ts")) & (
+        F.col("effective_to").isNull() | (F.col("pickup_ts") < F.col("effective_to"))
+    )
+    return trips.join(moved, (trips.PULocationID == moved.location_id) & during).select(
+        *YELLOW_COLUMNS, "pickup_date", "borough_at_pickup", "borough_now"
+    )
+
+
+def zone_dim_daily_changes(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
+    """Per day and borough: zones inserted, changed and rolled back, to watch how the master churns.
+
+    Every version row tells when and why it was opened, so the dimension itself has the counts of
+    the first two; a zone that moves counts for its new borough.
+    """
+    state = dimension_state(spark, tables_dir, ctx=ctx)
+    opened = state.dimension.select(
+        F.col("created_at").alias("at"), "borough", F.when(F.col("change_reason") == scd2.REASON_NEW, "i").otherwise("c").alias("kind")
+    )
+    closed = state.closed_versions.select(F.col("closed_at").alias("at"), "borough", F.lit("r").alias("kind"))
+    return opened.unionByName(closed).groupBy(utc_date(F.col("at")).alias("change_date"), "borough").agg(
+        F.count_if(F.col("kind") == "i").alias("inserted_zones"),
+        F.count_if(F.col("kind") == "c").alias("changed_zones"),
+        F.count_if(F.col("kind") == "r").alias("rolled_back_zones"),
+    )
+
+
 def daily_trips_by_historical_borough(
     spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX
 ) -> DataFrame:

@@ -99,12 +99,11 @@ MAX_RECORDS_PER_FILE = 5_000_000
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> None:
     """Overwrite a whole table, one folder per partition value.
 
-    Rows are written by the tasks that produced them, without a shuffle: a partition value
-    holding a third of the rows is spread over every task that read it instead of being sent
-    to one, and file sizes are bounded by ``MAX_RECORDS_PER_FILE``.
+    Rows are gathered by partition value first, so that a value has few files. Adaptive execution
+    splits values with many rows over several tasks and joins small ones in one.
     """
     (
-        df.write.format(fmt)
+        df.hint("rebalance", *by).write.format(fmt)
         .mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*by)
@@ -115,7 +114,7 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "p
 def replace_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df``; every other partition stays as it is."""
     (
-        df.write.format(fmt)
+        df.hint("rebalance", *by).write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)

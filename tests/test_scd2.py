@@ -213,3 +213,56 @@ def test_replay_equals_event_by_event_replay(spark, folder):
     want = sorted(tuple(r[c] for c in cols) for r in expected_rows)
     assert got == want
     assert Counter((r.run_id, r.action_type) for r in state.change_audit.collect()) == Counter(expected_audit)
+
+
+def test_repeated_rollbacks_have_ids_of_their_own(spark):
+    feed, events, actions = _worked_inputs(spark)
+    audit = scd2.replay(feed, events, actions.union(actions), "tester").change_audit
+    assert audit.count() == audit.select("audit_id").distinct().count() == 7 + 4
+
+
+def test_daily_changes_add_up_to_the_audit(spark, sf001):
+    from collections import Counter
+
+    from lakeward.plans import dimension
+
+    days = dimension.zone_dim_daily_changes(spark, sf001).collect()
+    audit = Counter(row["action_type"] for row in dimension.zone_change_audit(spark, sf001).collect())
+    assert sum(row["inserted_zones"] for row in days) == audit["INSERT"] > 0
+    assert sum(row["changed_zones"] for row in days) == audit["EXPIRE+INSERT"] > 0
+    assert len(days) == len({(row["change_date"], row["borough"]) for row in days})
+
+
+def test_rollbacks_count_the_current_versions_they_close(spark):
+    feed, events, actions = _worked_inputs(spark)
+    closed = scd2.replay(feed, events, actions.union(actions), "tester").closed_versions
+    hours = [(row["location_id"], row["hour"]) for row in closed.select("location_id", F.hour("closed_at").alias("hour")).collect()]
+    assert sorted(hours) == [(1, 4), (2, 6), (3, 4)]
+
+
+def test_drifted_trips_equal_event_by_event_replay(spark, sf0001):
+    from collections import Counter
+
+    from lakeward.plans import dimension
+    from lakeward.plans.lake import validate_yellow_trips
+    from tests.brute_replay import replay as brute
+
+    feed, changes, events, actions = (
+        [row.asDict() for row in load(spark, sf0001, name).collect()]
+        for name in ("zone_feed", "zone_boundary_changes", "run_events", "steward_actions")
+    )
+    events += [{"run_id": row["run_id"], "event_at": row["ingested_at"]} for row in changes]
+    boroughs = {(row["run_id"], row["location_id"]): (row["borough"] or "").strip(" ") for row in feed + changes}
+    versions, _ = brute(feed + changes, events, actions)
+    now = {v["location_id"]: boroughs[v["source_run_id"], v["location_id"]] for v in versions if v["is_current"]}
+    expected = Counter()
+    for trip in validate_yellow_trips(spark, sf0001).collect():
+        for v in versions:
+            zone, end = v["location_id"], v["effective_to"]
+            if zone == trip["PULocationID"] and v["effective_from"] <= trip["pickup_ts"] and (end is None or trip["pickup_ts"] < end):
+                then = boroughs[v["source_run_id"], zone]
+                if zone in now and then != now[zone]:
+                    expected[zone, trip["tpep_pickup_datetime"], then, now[zone]] += 1
+    found = dimension.trip_zone_version_drift(spark, sf0001).collect()
+    assert expected
+    assert Counter((r["PULocationID"], r["tpep_pickup_datetime"], r["borough_at_pickup"], r["borough_now"]) for r in found) == expected

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeward.context import RunContext
 from lakeward.functions.temporal import utc_date, utc_hour
+from lakeward.operators.audit import run_ledger
 from lakeward.operators.matching import candidate_pairs, connected_components, golden_records, match_keys
 from lakeward.operators.prepare import validated_layer
 from lakeward.plans import feeds, lake, lifecycle, matching, quality, workflows
@@ -171,6 +172,7 @@ def test_failed_gate_publishes_nothing(spark, sf0001):
     assert os.path.exists(f"{folder}/quality/quarantine")
     for published in ("curated", "quality/clean", "golden_zone_master", "orphan_trips", "steward_queue"):
         assert not os.path.exists(f"{folder}/{published}")
+    assert run_ledger(spark.read.parquet(f"{folder}/run_events")).collect()[0]["status"] == "FAILED"
 
 
 def test_passing_gate_publishes_clean_rows(spark, sf0001):
@@ -180,6 +182,8 @@ def test_passing_gate_publishes_clean_rows(spark, sf0001):
     assert report.status == "SUCCEEDED" and report.quality_source == "CURATED"
     assert spark.read.parquet(f"{report.run_folder}/curated").count() == report.passed_rows < report.curated_rows
     assert report.orphan_rows > 0
+    assert run_ledger(spark.read.parquet(f"{report.run_folder}/run_events")).collect()[0]["status"] == "SUCCEEDED"
+    assert not spark.read.parquet(f"{report.run_folder}/table_history_audit").isEmpty()
 
 
 def test_match_keys_accepts_zone_name(spark):
@@ -219,3 +223,19 @@ def test_dates_in_the_far_future(spark):
 def test_orphans_carry_the_run_clock(spark, sf0001):
     ctx = RunContext().with_(now=datetime(2025, 6, 1, tzinfo=timezone.utc))
     assert lifecycle.orphan_trips(spark, sf0001, ctx).select(F.unix_seconds("ingested_at")).first()[0] == int(ctx.now.timestamp())
+
+
+def test_a_run_that_raises_is_recorded_as_failed(spark, scratch_dir):
+    path = f"{scratch_dir}/events"
+    with pytest.raises(ValueError, match="no such zone"), workflows.recorded_run(spark, workflows.LAKE_CTX, path):
+        assert [row["event_type"] for row in spark.read.parquet(path).collect()] == ["STARTED"]
+        raise ValueError("no such zone")
+    assert run_ledger(spark.read.parquet(path)).collect()[0]["status"] == "FAILED"
+
+
+def test_partitioned_writes_gather_rows_by_partition(spark, scratch_dir):
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", "id % 5 as day")
+    write_partitioned(rows, f"{scratch_dir}/days", ["day"])
+    written = spark.read.parquet(f"{scratch_dir}/days")
+    assert written.count() == 4000
+    assert len(written.inputFiles()) == 5
