@@ -73,7 +73,7 @@ def plan_mix(drawn: DataFrame, weights: Sequence[float], max_epochs: float) -> D
     last = ends.withColumnsRenamed({"source": "of_source", "range": "of_range"})
     keys = keys.join(last, keys["source"].eqNullSafe(last["of_source"]) & (keys["range"] == last["of_range"]))
     through = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("key"))
-    keys = keys.withColumn("through", through).withColumn("share", 1 - (F.col("through") - F.col("rest")) / F.col("size"))
+    keys = keys.withColumn("through", through).withColumn("share", 1 - F.try_divide(F.col("through") - F.col("rest"), F.col("size")))  # NULL without words
     cuts = keys.groupBy("source", "range").agg(
         F.max(F.when(F.col("through") <= F.col("rest"), F.col("key"))).alias("cut"),
         F.max(F.when((F.col("share") > 0) & (F.col("share") < 1), F.struct("key", "share"))).alias("edge"),
