@@ -3,7 +3,7 @@
 A seed is a fixed mask over consecutive words that ignores some of them. Hashes of the words a
 mask keeps are equal in a benchmark text and a copy of it even where an ignored word was replaced.
 Shared hashes are hits; hits at the same offset between document and benchmark text belong to one
-overlap. The words their masks kept are known to agree, and their number and density decide.
+overlap. The words their masks kept are known to agree, and their number in one dense stretch decides.
 """
 
 from __future__ import annotations
@@ -35,6 +35,24 @@ def seeds(texts: DataFrame, keys: list[str]) -> DataFrame:
     return zipped.select(*keys, "at", F.explode(F.array(*hashed)).alias("s")).select(*keys, "at", "s.mask", "s.seed")
 
 
+def most_in_dense_stretch(places: Column, min_density: float) -> Column:
+    """The most of the ascending ``places`` that lie in one stretch and make up ``min_density`` of it.
+
+    Those from the i-th to the j-th do if the start value of i is at most the end value of j. In the
+    order of these values, the lowest start so far gives the longest stretch for each end.
+    """
+    starts = F.transform(places, lambda at, i: F.struct((i - at * min_density).alias("value"), F.lit(0).alias("is_end"), i.alias("nth")))
+    ends = F.transform(places, lambda at, i: F.struct((i + 1 - (at + 1) * min_density + 1e-6).alias("value"), F.lit(1).alias("is_end"), i.alias("nth")))
+
+    def follow(so_far: Column, point: Column) -> Column:
+        first = F.when(point["is_end"] == 0, F.least(so_far["first"], point["nth"])).otherwise(so_far["first"])
+        most = F.when(point["is_end"] == 1, F.greatest(so_far["most"], point["nth"] - so_far["first"] + 1)).otherwise(so_far["most"])
+        return F.struct(first.alias("first"), most.alias("most"))
+
+    none = F.struct(F.size(places).alias("first"), F.lit(0).alias("most"))
+    return F.aggregate(F.sort_array(F.concat(starts, ends)), none, follow, lambda so_far: so_far["most"])
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -50,9 +68,9 @@ def find_leaks(
     benchmark texts found), ``item_id`` (the one with the most agreeing words, then the smallest
     id) and ``n_words`` (how many agree).
 
-    An overlap counts if at least ``min_words`` words agree, or ``min_share`` of a shorter
-    benchmark text, and they make up ``min_density`` of the stretch they span. Case and
-    punctuation don't matter. Texts of fewer than nine words, NULL and empty ones never match.
+    An overlap counts if in some stretch of it at least ``min_words`` words agree, or ``min_share``
+    of a shorter benchmark text, and make up ``min_density`` of the stretch. Case and punctuation
+    don't matter. Texts of fewer than nine words, NULL and empty ones never match.
     Rows equal in id and text are judged together and give one row.
     """
     items = benchmark.select(F.col(f"`{item_col}`").alias("item_id"), word_hashes(F.col(f"`{item_text_col}`")).alias("hashes"))
@@ -67,9 +85,10 @@ def find_leaks(
     kept = F.element_at(F.array(*(F.array(*map(F.lit, mask)) for mask in MASKS)), F.col("mask") + 1)
     agreeing = hits.select(*overlap[:-1], (F.col("at") - F.col("item_at")).alias("offset"), "item_at", F.explode(kept).alias("k"))
     agreeing = agreeing.select(*overlap, (F.col("item_at") + F.col("k")).alias("word")).distinct()
-    found = agreeing.groupBy(overlap).agg(F.count("*").alias("n"), (F.max("word") - F.min("word") + 1).alias("stretch"))
+    places = agreeing.groupBy(overlap).agg(F.sort_array(F.collect_list("word")).alias("places"))
+    found = places.groupBy(overlap[:-1]).agg(F.max(most_in_dense_stretch(F.col("places"), min_density)).alias("n"))
     enough = F.least(F.lit(min_words), F.ceil(F.col("length") * min_share))
-    found = found.where((F.col("n") >= enough) & (F.col("n") >= F.col("stretch") * min_density))
+    found = found.where(F.col("n") >= enough)
     best = F.min(F.struct(-F.col("n"), "item_id"))
     caught = found.groupBy("doc_id", "text_hash").agg(F.count_distinct("item_id").alias("n_items"), best.alias("best"))
     return caught.select("doc_id", "text_hash", "n_items", F.col("best.item_id").alias("item_id"), (-F.col("best.col1")).alias("n_words"))
