@@ -3,7 +3,7 @@
 A seed is a fixed mask over consecutive words that ignores some of them. Hashes of the words a
 mask keeps are equal in a benchmark text and a copy of it even where an ignored word was replaced.
 Shared hashes are hits; hits at the same offset between document and benchmark text belong to one
-overlap. The words their masks kept are known to agree, and their number in one dense stretch decides.
+overlap. There the two are compared word by word, and how many agree in one dense stretch decides.
 """
 
 from __future__ import annotations
@@ -73,20 +73,27 @@ def find_leaks(
     don't matter. Texts of fewer than nine words, NULL and empty ones never match.
     Rows equal in id and text are judged together and give one row.
     """
-    items = benchmark.select(F.col(f"`{item_col}`").alias("item_id"), word_hashes(F.col(f"`{item_text_col}`")).alias("hashes"))
-    items = items.groupBy("hashes").agg(F.min("item_id").alias("item_id")).withColumn("length", F.size("hashes"))
-    wanted = materialize(seeds(items, ["item_id", "length"]).withColumnRenamed("at", "item_at").drop("mask"), "leaks")
+    items = benchmark.select(F.col(f"`{item_col}`").alias("item_id"), word_hashes(F.col(f"`{item_text_col}`")).alias("item_hashes"))
+    items = items.groupBy("item_hashes").agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("item_hashes"))
+    items = materialize(items.withColumn("length", F.size("item_hashes")), "leaks")
+    wanted = seeds(items.withColumnRenamed("item_hashes", "hashes"), ["item", "length"]).withColumnRenamed("at", "item_at").drop("mask")
+    wanted = materialize(wanted, "leaks")
     if wanted.count() <= MAX_BROADCAST_SEEDS:
-        wanted = F.broadcast(wanted)
+        wanted, items = F.broadcast(wanted), F.broadcast(items)
     text = F.col(f"`{text_col}`")
-    texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.xxhash64(text).alias("text_hash"), word_hashes(text).alias("hashes"))
-    hits = seeds(texts, ["doc_id", "text_hash"]).join(wanted, "seed")
-    overlap = ["doc_id", "text_hash", "item_id", "length", "offset"]
-    kept = F.element_at(F.array(*(F.array(*map(F.lit, mask)) for mask in MASKS)), F.col("mask") + 1)
-    agreeing = hits.select(*overlap[:-1], (F.col("at") - F.col("item_at")).alias("offset"), "item_at", F.explode(kept).alias("k"))
-    agreeing = agreeing.select(*overlap, (F.col("item_at") + F.col("k")).alias("word")).distinct()
-    places = agreeing.groupBy(overlap).agg(F.sort_array(F.collect_list("word")).alias("places"))
-    found = places.groupBy(overlap[:-1]).agg(F.max(most_in_dense_stretch(F.col("places"), min_density)).alias("n"))
+    texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    hits = seeds(texts.select("doc_id", "text_hash", word_hashes(F.col("text")).alias("hashes")), ["doc_id", "text_hash"]).join(wanted, "seed")
+    overlaps = hits.select("doc_id", "text_hash", "item", "length", (F.col("at") - F.col("item_at")).alias("offset")).distinct()
+    overlaps = materialize(overlaps.withColumnsRenamed({"doc_id": "in_doc", "text_hash": "in_text"}), "leaks")
+    same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_hash") == F.col("in_text"))
+    hit = texts.join(overlaps.select("in_doc", "in_text").distinct(), same, "left_semi").select("doc_id", "text_hash", word_hashes(F.col("text")).alias("hashes"))
+    # of the document, only the words beside the benchmark text
+    beside = F.slice("hashes", F.greatest(F.col("offset"), F.lit(0)) + 1, F.col("length"))
+    pairs = hit.join(overlaps, same).select("doc_id", "text_hash", "item", "offset", beside.alias("beside")).join(items, "item")
+    before = F.least(F.col("offset"), F.lit(0))
+    agreeing = F.filter(F.sequence(F.lit(0), F.col("length") - 1), lambda k: F.get("beside", k + before) == F.get("item_hashes", k))
+    places = pairs.select("doc_id", "text_hash", "item_id", "length", agreeing.alias("places"))
+    found = places.groupBy("doc_id", "text_hash", "item_id", "length").agg(F.max(most_in_dense_stretch(F.col("places"), min_density)).alias("n"))
     enough = F.least(F.lit(min_words), F.ceil(F.col("length") * min_share))
     found = found.where(F.col("n") >= enough)
     best = F.min(F.struct(-F.col("n"), "item_id"))
