@@ -3,11 +3,14 @@
 A seed is a fixed mask over consecutive words that ignores some of them. Hashes of the words a
 mask keeps are equal in a benchmark text and a copy of it even where an ignored word was replaced.
 Shared hashes are hits; hits at the same offset between document and benchmark text belong to one
-overlap. There the two are compared word by word, and how many agree in one dense stretch decides.
+overlap. There the two are compared word by word, and how many agree in one dense stretch decides. For a
+benchmark text shorter than the masks, a mask that keeps all its words finds exact copies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +29,16 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def seeds(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys``, ``at``, ``mask`` and ``seed`` for every mask at every word of ``hashes``."""
-    size = F.size("hashes")
-    shifted = [F.slice("hashes", F.lit(k + 1), F.greatest(size - SPAN + 1, F.lit(0))).alias(f"w{k}") for k in range(SPAN)]
-    zipped = texts.where(size >= SPAN).select(*keys, F.posexplode(F.arrays_zip(*shifted)).alias("at", "w"))
-    hashed = [F.struct(F.lit(m).alias("mask"), F.xxhash64(F.lit(m), *(F.col("w")[f"w{k}"] for k in mask)).alias("seed")) for m, mask in enumerate(MASKS)]
-    return zipped.select(*keys, "at", F.explode(F.array(*hashed)).alias("s")).select(*keys, "at", "s.mask", "s.seed")
+def seeds(texts: DataFrame, keys: list[str], masks: Sequence[Sequence[int]]) -> DataFrame:
+    """``keys``, ``at``, ``span`` and ``seed`` for every mask at every word of ``hashes``. ``seed`` is
+    NULL where the mask's span reaches beyond the text."""
+    spans = [mask[-1] + 1 for mask in masks]
+    places = F.size("hashes") - min(spans) + 1
+    shifted = [F.slice("hashes", F.lit(k + 1), F.greatest(places, F.lit(0))).alias(f"w{k}") for k in range(max(spans))]
+    zipped = texts.where(places > 0).select(*keys, F.posexplode(F.arrays_zip(*shifted)).alias("at", "w"))
+    kept = [F.xxhash64(F.lit(m), *(F.col("w")[f"w{k}"] for k in mask)) for m, mask in enumerate(masks)]
+    hashed = [F.struct(F.lit(span).alias("span"), F.when(F.col("w")[f"w{span - 1}"].isNotNull(), seed).alias("seed")) for span, seed in zip(spans, kept, strict=True)]
+    return zipped.select(*keys, "at", F.explode(F.array(*hashed)).alias("s")).select(*keys, "at", "s.span", "s.seed")
 
 
 def most_in_dense_stretch(places: Column, min_density: float) -> Column:
@@ -70,19 +76,23 @@ def find_leaks(
 
     An overlap counts if in some stretch of it at least ``min_words`` words agree, or ``min_share``
     of a shorter benchmark text, and make up ``min_density`` of the stretch. Case and punctuation
-    don't matter. Texts of fewer than nine words, NULL and empty ones never match.
+    don't matter. Benchmark texts of fewer than nine words are found where they occur unchanged,
+    even a single word; NULL and empty ones never match.
     Rows equal in id and text are judged together and give one row.
     """
     items = benchmark.select(F.col(f"`{item_col}`").alias("item_id"), word_hashes(F.col(f"`{item_text_col}`")).alias("item_hashes"))
     items = items.groupBy("item_hashes").agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("item_hashes"))
     items = materialize(items.withColumn("length", F.size("item_hashes")), "leaks")
-    wanted = seeds(items.withColumnRenamed("item_hashes", "hashes"), ["item", "length"]).withColumnRenamed("at", "item_at").drop("mask")
-    wanted = materialize(wanted, "leaks")
+    short = items.where(F.col("length").between(1, SPAN - 1)).select("length").distinct().collect()
+    masks = [*MASKS, *(range(length) for length in sorted(row["length"] for row in short))]
+    wanted = seeds(items.withColumnRenamed("item_hashes", "hashes"), ["item", "length"], masks)
+    wanted = wanted.where((F.col("span") == F.least("length", F.lit(SPAN))) & F.col("seed").isNotNull())
+    wanted = materialize(wanted.withColumnRenamed("at", "item_at").drop("span"), "leaks")
     if wanted.count() <= MAX_BROADCAST_SEEDS:
         wanted, items = F.broadcast(wanted), F.broadcast(items)
     text = F.col(f"`{text_col}`")
     texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    hits = seeds(texts.select("doc_id", "text_hash", word_hashes(F.col("text")).alias("hashes")), ["doc_id", "text_hash"]).join(wanted, "seed")
+    hits = seeds(texts.select("doc_id", "text_hash", word_hashes(F.col("text")).alias("hashes")), ["doc_id", "text_hash"], masks).join(wanted, "seed")
     overlaps = hits.select("doc_id", "text_hash", "item", "length", (F.col("at") - F.col("item_at")).alias("offset")).distinct()
     overlaps = materialize(overlaps.withColumnsRenamed({"doc_id": "in_doc", "text_hash": "in_text"}), "leaks")
     same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_hash") == F.col("in_text"))
