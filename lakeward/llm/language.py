@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 FEATURES = 4096
 SIZE_CLASSES = FEATURES.bit_length()
-#: Texts with fewer than 64 different trigrams say too little to be rejected.
-REJECTABLE_CLASS = 6
+#: Texts with fewer than 64 different trigrams say too little to be held to the likeness of known
+#: ones. They need only share what they would by chance with a text that has all features alike.
+SURE_CLASS = 6
+CHANCE = np.sqrt(2.0 ** np.arange(SIZE_CLASSES) / FEATURES)
 UNDETERMINED = "und"
 #: Letters in lower case, bytes of non-ASCII characters as they are, everything else a space.
 FOLDED = np.array([b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256)], np.uint32)
@@ -100,7 +102,8 @@ def train(
 
     Document frequencies count all rows. The centroids come from about ``sample_per_language``
     texts of each language, chosen by hash. The lowest similarity among those of a size, times
-    ``tolerance``, is the floor for texts of that size; very short texts have none. No labelled row gives a model that knows no language.
+    ``tolerance``, is the floor for texts of that size; for short texts it is at most ``CHANCE``
+    times ``tolerance``. No labelled row gives a model that knows no language.
     """
     labelled = docs.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").alias("lang")).dropna()
 
@@ -147,7 +150,7 @@ def train(
     centroids = np.array([np.frombuffer(row["centroid"], np.float32) for row in found]).reshape(-1, FEATURES)
     lowest = np.array([row["floors"] for row in found] or [[np.inf] * SIZE_CLASSES]).min(axis=0)
     floors = np.minimum.accumulate(lowest[::-1])[::-1]  # a larger text's floor bounds those of smaller ones
-    floors[:REJECTABLE_CLASS] = 0
+    floors[:SURE_CLASS] = np.minimum(floors, CHANCE)[:SURE_CLASS]
     return LanguageModel([row["lang"] for row in found], centroids, idf, tolerance * np.where(np.isfinite(floors), floors, np.max(floors[np.isfinite(floors)], initial=0)))
 
 
