@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm import embeddings, language, leaks, mixing, repeats, secret_scan, sharding, simhash, tokens, urls
+from lakeward.llm import embeddings, language, leaks, mixing, nearest, repeats, secret_scan, sharding, simhash, tokens, urls
 from lakeward.plans.tables import load
 
 #: Web addresses to keep out, and exceptions from that.
@@ -97,3 +97,9 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that repeat a text of the benchmark, with the text they share most words with."""
     found = leaks.find_leaks(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
     return found.select("doc_id", "n_items", "item_id", "n_words")
+
+
+def best_vector_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner product, for one embedding in a hundred."""
+    vectors = load(spark, tables_dir, "embeddings")
+    return nearest.best_matches(vectors, vectors.where("vec_id % 100 = 0"))
