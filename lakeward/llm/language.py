@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.llm.columns import unused
+
 FEATURES = 4096
 SIZE_CLASSES = FEATURES.bit_length()
 #: Texts with fewer than 64 different trigrams say too little to be held to the likeness of known
@@ -178,9 +180,10 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     text = F.col(f"`{text_col}`")
     known = text.rlike(r"\p{L}") & F.lit(bool(model.languages))
     found = nearest(F.coalesce(text, F.lit(""))) if model.languages else F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("far"))
-    judged = docs.withColumn("_nearest", found)
+    (column,) = unused(docs, "nearest")
+    judged = docs.withColumn(column, found)
     return judged.withColumns({
-        "lang_pred": F.when(known, F.col("_nearest.lang")).otherwise(UNDETERMINED),
-        "score": F.when(known, F.col("_nearest.score")).otherwise(0.0),
-        "lang_rejected": ~F.coalesce(known, F.lit(False)) | F.col("_nearest.far"),
-    }).drop("_nearest")
+        "lang_pred": F.when(known, F.col(column)["lang"]).otherwise(UNDETERMINED),
+        "score": F.when(known, F.col(column)["score"]).otherwise(0.0),
+        "lang_rejected": ~F.coalesce(known, F.lit(False)) | F.col(column)["far"],
+    }).drop(column)

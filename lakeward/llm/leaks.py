@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.llm.columns import unused
 from lakeward.workspace import materialize
 
 #: Positions that each mask keeps, of nine consecutive words.
@@ -111,9 +112,14 @@ def find_leaks(
     return caught.select("doc_id", "text_hash", "n_items", F.col("best.item_id").alias("item_id"), (-F.col("best.col1")).alias("n_words"))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: object) -> DataFrame:
-    """``docs`` without the rows that ``find_leaks`` names."""
-    caught = find_leaks(docs, benchmark, id_col, text_col, **options).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    caught = materialize(caught, "leaks")
-    same = F.col(f"`{id_col}`").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(f"`{text_col}`")) == F.col("_hash"))
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 4, **options: object) -> DataFrame:
+    """``docs`` without the rows that ``find_leaks`` names. All columns are kept, whatever their names.
+
+    Agreement in fewer than ``least_words`` words drops nothing: a benchmark text of one or two
+    common words occurs in many documents that have nothing to do with it.
+    """
+    found = find_leaks(docs, benchmark, id_col, text_col, **options).where(F.col("n_words") >= least_words)
+    of_id, of_text = unused(docs, "of_id", "of_text")
+    caught = materialize(found.select(F.col("doc_id").alias(of_id), F.col("text_hash").alias(of_text)), "leaks")
+    same = F.col(f"`{id_col}`").eqNullSafe(F.col(of_id)) & (F.xxhash64(F.col(f"`{text_col}`")) == F.col(of_text))
     return docs.join(caught, same, "left_anti")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeward.llm.columns import unused
 from lakeward.workspace import materialize
 
 WORD_GAP = "[ \\t-\\r]+"
@@ -105,21 +106,24 @@ def mix_sources(
     text, source = F.col(f"`{text_col}`"), F.col(f"`{source_col}`")
     key = F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), text)
     drawn = materialize(docs.select(source.alias("source"), word_count(text).alias("size"), key.alias("key")), "mixing")
-    plan = plan_mix(drawn, weights, max_epochs).select(F.struct("source", "source_size", "target", "epochs", "cut", "edge", "edge_share").alias("_plan"))
-    mixed = docs.join(plan, source.eqNullSafe(F.col("_plan.source")), "left")
+    (planned,) = unused(docs, "plan")
+    plan = F.col(planned)
+    plans = plan_mix(drawn, weights, max_epochs).select(F.struct("source", "source_size", "target", "epochs", "cut", "edge", "edge_share").alias(planned))
+    mixed = docs.join(plans, source.eqNullSafe(plan["source"]), "left")
     # the part of the last epoch that the document is in
-    part = F.when(key <= F.col("_plan.cut"), 1.0).when(key == F.col("_plan.edge"), F.col("_plan.edge_share")).otherwise(0.0)
+    part = F.when(key <= plan["cut"], 1.0).when(key == plan["edge"], plan["edge_share"]).otherwise(0.0)
     return mixed.withColumns({
         "size": word_count(text),
-        "source_size": F.col("_plan.source_size"),
-        "target": F.col("_plan.target"),
-        "epochs": F.col("_plan.epochs") + F.when(part >= 0.5, 1).otherwise(0),
-        "taken": F.col("_plan.epochs") * word_count(text) + F.round(part * word_count(text)).cast("long"),
-    }).drop("_plan")
+        "source_size": plan["source_size"],
+        "target": plan["target"],
+        "epochs": plan["epochs"] + F.when(part >= 0.5, 1).otherwise(0),
+        "taken": plan["epochs"] * word_count(text) + F.round(part * word_count(text)).cast("long"),
+    }).drop(planned)
 
 
 def take_mix(docs: DataFrame, **options: object) -> DataFrame:
     """The mix in whole documents: each row of ``docs`` as often as ``mix_sources`` says in
     ``epochs``."""
-    copies = mix_sources(docs.withColumn("_row", F.struct(*(docs[f"`{name}`"] for name in docs.columns))), **options)
-    return copies.where("epochs > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("epochs")))).select("_row.*")
+    (row,) = unused(docs, "row")
+    copies = mix_sources(docs.withColumn(row, F.struct(*(docs[f"`{name}`"] for name in docs.columns))), **options)
+    return copies.where("epochs > 0").select(row, F.explode(F.sequence(F.lit(1).cast("long"), F.col("epochs")))).select(f"{row}.*")

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.llm.columns import unused
+
 #: Kinds in order, with the pattern, the group whose length counts and the least length. They
 #: run over lower-cased (assign) or plain UTF-8 bytes; all classes are ASCII, so the matches are
 #: those in the text.
@@ -148,4 +150,5 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, text_col: str = "text", th
 
     found = scan(F.col(f"`{text_col}`"))
     names = ("n_assign", "n_access", "n_hex", "n_random", "known_spans", "spans")
-    return docs.withColumn("_scan", found).withColumns({name: F.col("_scan")[name] for name in names}).drop("_scan")
+    (column,) = unused(docs, "scan")
+    return docs.withColumn(column, found).withColumns({name: F.col(column)[name] for name in names}).drop(column)

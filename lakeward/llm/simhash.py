@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.llm.columns import unused
 from lakeward.llm.components import connected_components
 from lakeward.workspace import materialize
 
@@ -165,12 +166,14 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
-    """``docs`` with one row of each group that ``group_documents`` finds."""
+    """``docs`` with one row of each group that ``group_documents`` finds. All columns are kept, whatever
+    their names."""
+    of_id, of_text = unused(docs, "of_id", "of_text")
     groups = materialize(group_documents(docs, id_col, text_col, **options).where("kept").groupBy("doc_id", "text_hash").agg(F.count("*").alias("n")), "simhash")
-    chosen = groups.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    chosen = groups.select(F.col("doc_id").alias(of_id), F.col("text_hash").alias(of_text))
     row_hash = F.xxhash64(F.col(f"`{text_col}`"))
-    kept = docs.join(chosen, F.col(f"`{id_col}`").eqNullSafe(F.col("_id")) & (row_hash == F.col("_hash")), "left_semi")
+    kept = docs.join(chosen, F.col(f"`{id_col}`").eqNullSafe(F.col(of_id)) & (row_hash == F.col(of_text)), "left_semi")
     if groups.where("n > 1").isEmpty():
         return kept
     # rows repeated as a whole, or at least in id and text
-    return kept.withColumn("_hash", row_hash).dropDuplicates([id_col, "_hash"]).drop("_hash")
+    return kept.withColumn(of_text, row_hash).dropDuplicates([id_col, of_text]).drop(of_text)
