@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm import language, leaks, mixing, sharding, simhash
+from lakeward.llm.columns import unused
 from lakeward.plans.tables import load
 from lakeward.workspace import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose text is in none of the languages that the labelled ones are in."""
-    known = language.identify(docs.withColumn("_row", F.struct(*(docs[f"`{name}`"] for name in docs.columns))), language.train(docs))
-    return known.where(~F.col("lang_rejected")).select("_row.*")
+    (row,) = unused(docs, "row")
+    known = language.identify(docs.withColumn(row, F.struct(*(docs[f"`{name}`"] for name in docs.columns))), language.train(docs))
+    return known.where(~F.col("lang_rejected")).select(f"{row}.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
