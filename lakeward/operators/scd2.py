@@ -80,6 +80,12 @@ def empty_dimension(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], DIM_SCHEMA)
 
 
+#: Columns of the tables kept beside a dimension, for reading one that has no rows yet.
+VERSION_CONTROL_SCHEMA = "entity_name string, run_id string, proposed_at timestamp, approved_at timestamp, approved_by string, status string, reason string"
+AUDIT_SCHEMA = f"audit_id string, run_id string, action_type string, {KEY} long, old_zone_sk string, new_zone_sk string, changed_at timestamp, changed_by string, details string"
+CHECKS_SCHEMA = "dq_id string, run_id string, rule_name string, passed boolean, fail_count long, sample string, checked_at timestamp"
+
+
 # --------------------------------------------------------------------------------------------
 # Runs, candidates and feed checks
 # --------------------------------------------------------------------------------------------

@@ -1,4 +1,8 @@
-"""Zone master dimension queries: candidates, checks, type 2 history, steward actions, views."""
+"""Zone master dimension queries: candidates, checks, type 2 history, steward actions, views.
+
+The views read the dimension given as ``stored`` (see ``zone_store``). Without one they replay the whole
+history first.
+"""
 
 from __future__ import annotations
 
@@ -138,19 +142,25 @@ def zone_scd2_replay(spark: SparkSession, tables_dir: str, ctx: RunContext = DEF
     return spark.read.parquet(f"{folder}/zone_dim_scd2")
 
 
-def zone_change_audit(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
+def zone_change_audit(
+    spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX, stored: scd2.DimensionState | None = None
+) -> DataFrame:
     """Change audit of the replayed dimension, rollbacks included."""
-    return dimension_state(spark, tables_dir, ctx=ctx).change_audit
+    return (stored or dimension_state(spark, tables_dir, ctx=ctx)).change_audit
 
 
-def zone_version_control(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
+def zone_version_control(
+    spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX, stored: scd2.DimensionState | None = None
+) -> DataFrame:
     """Version-control state of each applied run after the replay."""
-    return dimension_state(spark, tables_dir, ctx=ctx).version_control
+    return (stored or dimension_state(spark, tables_dir, ctx=ctx)).version_control
 
 
-def zone_version_history(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
+def zone_version_history(
+    spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX, stored: scd2.DimensionState | None = None
+) -> DataFrame:
     """Every version of every zone, by key and start."""
-    dim = dimension_state(spark, tables_dir, ctx=ctx).dimension
+    dim = (stored or dimension_state(spark, tables_dir, ctx=ctx)).dimension
     return dim.select(*HISTORY_COLUMNS).orderBy("location_id", "effective_from")
 
 
@@ -160,9 +170,10 @@ def zone_dim_as_of(
     ts: datetime = DEFAULT_AS_OF,
     location_id: int | None = None,
     ctx: RunContext = DEFAULT_CTX,
+    stored: scd2.DimensionState | None = None,
 ) -> DataFrame:
     """The version of each zone valid at ``ts`` (optionally one zone)."""
-    dim = dimension_state(spark, tables_dir, ctx=ctx).dimension
+    dim = (stored or dimension_state(spark, tables_dir, ctx=ctx)).dimension
     return scd2.as_of(dim, ts, location_id).select(
         "location_id", "version_number", "borough", "zone_name", "service_zone", "hashdiff",
         "effective_from", "effective_to", "source_run_id", "approval_status",
@@ -175,40 +186,48 @@ def current_rows(dim: DataFrame) -> DataFrame:
     )
 
 
-def zone_dim_current(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
+def zone_dim_current(
+    spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX, stored: scd2.DimensionState | None = None
+) -> DataFrame:
     """One row per zone that has a current version."""
-    return current_rows(dimension_state(spark, tables_dir, ctx=ctx).dimension)
+    return current_rows((stored or dimension_state(spark, tables_dir, ctx=ctx)).dimension)
 
 
 def run_zone_changes(
-    spark: SparkSession, tables_dir: str, run_id: str | None = None, ctx: RunContext = DEFAULT_CTX
+    spark: SparkSession, tables_dir: str, run_id: str | None = None, ctx: RunContext = DEFAULT_CTX, stored: scd2.DimensionState | None = None
 ) -> DataFrame:
     """The change audit rows of one run (default: the latest applied run) in time order."""
-    state = dimension_state(spark, tables_dir, ctx=ctx)
+    state = stored or dimension_state(spark, tables_dir, ctx=ctx)
     target = _resolve_run(state, run_id)
     return state.change_audit.where(F.col("run_id") == F.lit(target)).orderBy("changed_at")
 
 
-def check_zone_dimension(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
+def check_zone_dimension(
+    spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX, stored: scd2.DimensionState | None = None
+) -> DataFrame:
     """Per zone: a key, at most one current version, no overlapping validity."""
-    return scd2.check_dimension(dimension_state(spark, tables_dir, ctx=ctx).dimension)
+    return scd2.check_dimension((stored or dimension_state(spark, tables_dir, ctx=ctx)).dimension)
 
 
-def governance_compliance_report(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
+def governance_compliance_report(
+    spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX, stored: scd2.DimensionState | None = None
+) -> DataFrame:
     """Per pipeline run: outcome, checks, dimension version status and change counts."""
-    state = dimension_state(spark, tables_dir, ctx=ctx)
+    state = stored or dimension_state(spark, tables_dir, ctx=ctx)
     ledger = run_ledger(load(spark, tables_dir, "run_events"))
     return compliance_report(ledger, state.dq_results, state.version_control, state.change_audit)
 
 
-def trips_with_zone_version(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
+def trips_with_zone_version(
+    spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX, stored: scd2.DimensionState | None = None
+) -> DataFrame:
     """Validated trips with the pickup zone version valid at pickup time (NULL when none).
 
     An equi-join on the zone id with the validity interval as a residual condition: each trip
     meets only its own zone's few versions.
     """
     trips = validate_yellow_trips(spark, tables_dir, ctx)
-    dim = dimension_state(spark, tables_dir, ctx=ctx).dimension
+    dim = (stored or dimension_state(spark, tables_dir, ctx=ctx)).dimension
     versions = dim.where(scd2.valid_during(F.col("effective_from"), F.col("effective_to"))).select(
         F.col("location_id").alias("__vid"),
         F.col("effective_from").alias("__from"),
@@ -256,13 +275,15 @@ def trip_zone_version_drift(spark: SparkSession, tables_dir: str, ctx: RunContex
     )
 
 
-def zone_dim_daily_changes(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
+def zone_dim_daily_changes(
+    spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX, stored: scd2.DimensionState | None = None
+) -> DataFrame:
     """Per day and borough: zones inserted, changed and rolled back, to watch how the master churns.
 
     Every version row tells when and why it was opened, so the dimension itself has the counts of
     the first two; a zone that moves counts for its new borough.
     """
-    state = dimension_state(spark, tables_dir, ctx=ctx)
+    state = stored or dimension_state(spark, tables_dir, ctx=ctx)
     opened = state.dimension.select(
         F.col("created_at").alias("at"), "borough", F.when(F.col("change_reason") == scd2.REASON_NEW, "i").otherwise("c").alias("kind")
     )
@@ -275,10 +296,10 @@ def zone_dim_daily_changes(spark: SparkSession, tables_dir: str, ctx: RunContext
 
 
 def daily_trips_by_historical_borough(
-    spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX
+    spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX, stored: scd2.DimensionState | None = None
 ) -> DataFrame:
     """Daily validated trips per pickup borough as recorded at pickup time."""
-    joined = trips_with_zone_version(spark, tables_dir, ctx)
+    joined = trips_with_zone_version(spark, tables_dir, ctx, stored)
     return joined.groupBy("pickup_date", "pu_borough").agg(
         F.count(F.lit(1)).cast("long").alias("trips"),
         F.sum("fare_amount").alias("fare_total"),
@@ -287,7 +308,7 @@ def daily_trips_by_historical_borough(
 
 
 def master_dimension_reconciliation(
-    spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX
+    spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX, stored: scd2.DimensionState | None = None
 ) -> DataFrame:
     """Golden master ids against the current dimension: one-sided ids and name differences."""
     master = (
@@ -296,7 +317,7 @@ def master_dimension_reconciliation(
         .groupBy(F.col("LocationID").alias("__mid"))
         .agg(F.min(F.struct(F.col("Zone").isNull(), F.col("Zone"), F.col("zone_norm"))).alias("__m"))
     )
-    current = current_rows(dimension_state(spark, tables_dir, ctx=ctx).dimension).select(
+    current = current_rows((stored or dimension_state(spark, tables_dir, ctx=ctx)).dimension).select(
         F.col("location_id").alias("__did"), F.col("zone_name").alias("dimension_zone")
     )
     joined = master.join(current, master.__mid == current.__did, "full")
@@ -317,11 +338,13 @@ def master_dimension_reconciliation(
     )
 
 
-def ineffective_steward_actions(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
+def ineffective_steward_actions(
+    spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX, stored: scd2.DimensionState | None = None
+) -> DataFrame:
     """Steward actions that could not take effect, with the reason."""
     feed, _ = _inputs(spark, tables_dir)
     actions = load(spark, tables_dir, "steward_actions")
-    state = dimension_state(spark, tables_dir, ctx=ctx)
+    state = stored or dimension_state(spark, tables_dir, ctx=ctx)
     known = feed.select("run_id").distinct().select(F.col("run_id").alias("__known"))
     applied = state.applied_runs.select(F.col("run_id").alias("__applied"), F.col("instant").alias("__instant"))
     joined = actions.join(known, actions.run_id == known.__known, "left").join(
@@ -339,10 +362,12 @@ def ineffective_steward_actions(spark: SparkSession, tables_dir: str, ctx: RunCo
 
 
 
-def steward_decision_latency(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
+def steward_decision_latency(
+    spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX, stored: scd2.DimensionState | None = None
+) -> DataFrame:
     """Per applied run: when it was proposed, its first effective steward action, and the hours in
     between (NULL while it still awaits a decision), to track how long versions wait for review."""
-    state = dimension_state(spark, tables_dir, ctx=ctx)
+    state = stored or dimension_state(spark, tables_dir, ctx=ctx)
     first = state.effective_actions.groupBy("run_id").agg(F.min(F.struct("acted_at", "action", "actor")).alias("__a"))
     joined = state.applied_runs.join(first, "run_id", "left")
     hours = (F.unix_micros(F.col("__a.acted_at")) - F.unix_micros(F.col("instant"))) / F.lit(3_600_000_000.0)

@@ -50,6 +50,14 @@ def stage_batch(delivered: DataFrame, ctx: RunContext) -> DataFrame:
     )
 
 
+def complete_zones(lookup: DataFrame) -> DataFrame:
+    """One row per zone id that has all attributes: a delivery fit for the feed checks. Of several
+    spellings the smallest counts."""
+    values = [name for name in lookup.columns if name != "LocationID"]
+    chosen = lookup.dropna().groupBy("LocationID").agg(F.min(F.struct(*values)).alias("zone"))
+    return chosen.select("LocationID", "zone.*")
+
+
 def stage_zone_feed(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
     """The delivered zone reference conformed and tagged for appending to staging."""
     return stage_batch(read_feed(spark, table_path(tables_dir, "zone_lookup"), "parquet"), ctx)
