@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeward.context import RunContext
 from lakeward.functions.text import first_token
 from lakeward.operators.matching import (
+    can_index,
     candidate_pairs,
     connected_components,
     golden_records,
@@ -16,6 +17,7 @@ from lakeward.operators.matching import (
     match_keys,
     rejected_pairs,
     score_pairs,
+    similar_names,
     steward_queue,
     within_length_gap,
 )
@@ -71,6 +73,29 @@ def pairs_from_keys(
     return decided
 
 
+def different_name_pairs(keyed: DataFrame, min_confidence: float, high: float = taxi.HIGH_CONFIDENCE, med: float = taxi.MEDIUM_CONFIDENCE) -> DataFrame:
+    """The pairs of :func:`pairs_from_keys` whose names differ and reach ``min_confidence``.
+
+    Names are compared once however many zones bear them, and only if they share a rare bigram (see
+    ``similar_names``). A threshold too low for that compares all pairs.
+    """
+    gap = max_length_gap(min_confidence)
+    if not can_index(gap):
+        return pairs_from_keys(keyed, high, med, min_confidence).where("zone_a <> zone_b")
+    rows = keyed.where("LocationID is not null").select(F.col("borough_norm").alias("block"), F.col("zone_norm").alias("name"), F.col("LocationID").alias("id"))
+    near = similar_names(rows.select("block", "name").dropna().distinct(), gap)
+    scored = match_decision(score_pairs(near, "name_a", "name_b"), high, med).where(F.col("match_confidence") >= min_confidence)
+    first, second = rows.toDF("block", "name_a", "id_1"), rows.toDF("block", "name_b", "id_2")
+    pairs = scored.join(first, ["block", "name_a"]).join(second, ["block", "name_b"]).where("id_1 <> id_2")
+    in_order = F.col("id_1") < F.col("id_2")
+    swap = lambda left, right: F.when(in_order, F.col(left)).otherwise(F.col(right))
+    columns = {
+        "id_a": F.least("id_1", "id_2"), "id_b": F.greatest("id_1", "id_2"), "zone_a": swap("name_a", "name_b"), "zone_b": swap("name_b", "name_a"),
+        "borough": F.col("block"), "token_a": swap("token_a", "token_b"), "token_b": swap("token_b", "token_a"),
+    }
+    return pairs.select(*(columns.get(name, F.col(name)).alias(name) for name in PAIR_COLUMNS))
+
+
 def zone_match_pairs(
     spark: SparkSession, tables_dir: str, high: float = taxi.HIGH_CONFIDENCE, med: float = taxi.MEDIUM_CONFIDENCE
 ) -> DataFrame:
@@ -81,7 +106,7 @@ def zone_match_pairs(
 def steward_review_queue(spark: SparkSession, tables_dir: str, ctx: RunContext = DEFAULT_CTX) -> DataFrame:
     """Pairs awaiting a steward, pending, highest confidence first."""
     keyed = zone_match_keys(spark, tables_dir)
-    return steward_queue(pairs_from_keys(keyed, min_confidence=taxi.MEDIUM_CONFIDENCE), ctx, QUEUE_COLUMNS)
+    return steward_queue(different_name_pairs(keyed, taxi.MEDIUM_CONFIDENCE), ctx, QUEUE_COLUMNS)
 
 
 def rejected_zone_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,29 +155,34 @@ def match_audit(
     )
 
 
-def pairs_per_block(keyed: DataFrame) -> DataFrame:
-    """Exact number of candidate pairs per block without enumerating them.
+def pairs_per_block(keyed: DataFrame, *within: str) -> DataFrame:
+    """Exact number of candidate pairs per block, and per value of the columns ``within`` it, without
+    enumerating them.
 
-    A block of ``n`` rows with a non-null id has ``n (n - 1) / 2`` row pairs, less the pairs of
+    A group of ``n`` rows with a non-null id has ``n (n - 1) / 2`` row pairs, less the pairs of
     rows sharing an id (which never pair since ``id_a < id_b`` is strict): two grouped counts.
     """
     rows = keyed.where(F.col("borough_norm").isNotNull() & F.col("LocationID").isNotNull())
-    per_id = rows.groupBy("borough_norm", "LocationID").agg(F.count(F.lit(1)).alias("c"))
-    return per_id.groupBy(F.col("borough_norm").alias("borough")).agg(
+    per_id = rows.groupBy("borough_norm", *within, "LocationID").agg(F.count(F.lit(1)).alias("c"))
+    return per_id.groupBy(F.col("borough_norm").alias("borough"), *within).agg(
         F.sum("c").alias("n"), F.sum(F.col("c") * (F.col("c") - 1) / 2).alias("same_id")
-    ).select("borough", (F.col("n") * (F.col("n") - 1) / 2 - F.col("same_id")).cast("long").alias("pairs"))
+    ).select("borough", *within, (F.col("n") * (F.col("n") - 1) / 2 - F.col("same_id")).cast("long").alias("pairs"))
 
 
 def decision_counts(keyed: DataFrame, high: float = taxi.HIGH_CONFIDENCE, med: float = taxi.MEDIUM_CONFIDENCE) -> DataFrame:
     """Per block: pairs, auto-merge, steward-review and reject counts.
 
-    Only pairs that can reach the lower threshold are scored; every other pair is a reject, so rejects are
-    the block's pair count less the two scored decisions. Exact, and linear in the records
+    Pairs of one and the same name have confidence 1 and are counted, not listed. Of the others, only pairs that
+    can reach the lower threshold are scored; every other pair is a reject, so rejects are
+    the block's pair count less the two decisions. Exact, and linear in the records
     apart from the pairs that come close.
     """
-    strong = pairs_from_keys(keyed, high, med, min_confidence=min(high, med)).groupBy("borough").agg(
-        F.count_if(F.col("decision") == "AUTO_MERGE").alias("auto_merge"),
-        F.count_if(F.col("decision") == "STEWARD_REVIEW").alias("steward_review"),
+    differing = different_name_pairs(keyed, min(high, med), high, med).select("borough", "decision", F.lit(1).cast("long").alias("n"))
+    equal = pairs_per_block(keyed.where("zone_norm <> ''"), "zone_norm").select("borough", F.lit(1.0).alias("match_confidence"), F.col("pairs").alias("n"))
+    both = differing.unionByName(match_decision(equal, high, med).select("borough", "decision", "n"))
+    strong = both.groupBy("borough").agg(
+        F.sum(F.when(F.col("decision") == "AUTO_MERGE", F.col("n"))).alias("auto_merge"),
+        F.sum(F.when(F.col("decision") == "STEWARD_REVIEW", F.col("n"))).alias("steward_review"),
     )
     joined = pairs_per_block(keyed).join(strong, "borough", "left")
     auto = F.coalesce(F.col("auto_merge"), F.lit(0)).cast("long")
@@ -252,10 +282,12 @@ def auto_merge_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones linked by chains of auto-merge decisions, each cluster named by its smallest id."""
     keyed = zone_match_keys(spark, tables_dir)
     nodes = keyed.where(F.col("LocationID").isNotNull()).select(F.col("LocationID").alias("node"))
-    edges = pairs_from_keys(keyed, min_confidence=taxi.HIGH_CONFIDENCE).where(F.col("decision") == "AUTO_MERGE").select(
-        F.col("id_a").alias("src"), F.col("id_b").alias("dst")
-    )
-    labels = connected_components(nodes, edges)
+    differing = different_name_pairs(keyed, taxi.HIGH_CONFIDENCE).select(F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
+    # zones of one name hang together through the smallest of them
+    named = keyed.where("zone_norm <> '' and borough_norm is not null and LocationID is not null")
+    smallest = named.groupBy("borough_norm", "zone_norm").agg(F.min("LocationID").alias("src"))
+    equal = named.join(smallest, ["borough_norm", "zone_norm"]).where("src < LocationID").select("src", F.col("LocationID").alias("dst"))
+    labels = connected_components(nodes, differing.unionByName(equal))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("location_id"),
