@@ -8,8 +8,8 @@ candidates against the rows current just before them.
 Applying several runs at once is a single window pass per key: without a rollback in between,
 each run compares with the previous run's hash for that key (or with the current row for the
 first run), so the version chain follows from ``lag``/running counts over the key's events.
-Rollbacks depend on which runs were rolled back before, so a replay applies the runs between
-two rollbacks in one pass, applies the rollback, and writes the dimension out before going on.
+Rollbacks depend on which runs were rolled back before. A replay folds the events of the keys they
+touch (see ``rollbacks``) and leaves all others to the window pass.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from pyspark.sql.types import (
 
 from lakeward.context import ts_lit
 from lakeward.functions.hashing import hashdiff, stable_id_expr
+from lakeward.operators.rollbacks import fold_history
 from lakeward.workspace import checkpoint_root, materialize
 
 KEY = "location_id"
@@ -489,6 +490,28 @@ def effective_actions(actions: DataFrame, applied_runs: DataFrame, entity: str =
     )
 
 
+def folded_versions(folded: DataFrame, actor: str) -> DataFrame:
+    """The dimension's rows of keys whose history was folded."""
+    rows = folded.select(KEY, F.inline("history.versions"))
+    began = F.timestamp_micros("at")
+    values = {
+        "effective_from": began, "effective_to": F.timestamp_micros("until"), "is_current": F.col("until").isNull(), "version_number": F.col("version"),
+        "created_at": began, "created_by": F.lit(actor), "approved_at": F.lit(None).cast("timestamp"), "approved_by": F.lit(None).cast("string"),
+        "approval_status": F.lit("PROPOSED"), "change_reason": F.when(F.col("is_first"), REASON_NEW).otherwise(REASON_CHANGED), "source_run_id": F.col("run"),
+    }
+    return rows.select(*(values.get(name, F.col(name)).alias(name) for name in DIM_COLUMNS))
+
+
+def folded_changes(folded: DataFrame, actor: str) -> DataFrame:
+    """The audit rows of keys whose history was folded."""
+    rows = folded.select(F.col(KEY).alias("__key"), F.inline("history.changes"))
+    renamed = {
+        KEY: F.col("__key"), "source_run_id": F.col("run"), "zone_sk": F.col("new_sk"), "__action": F.col("action"), "__prev_sk": F.col("old_sk"),
+        "__prev_version": F.col("old_version"), "__version": F.col("new_version"), "__t": F.timestamp_micros("at"), "__cand": F.lit(True),
+    }
+    return change_audit(rows.select(*(value.alias(name) for name, value in renamed.items())), actor)
+
+
 def replay(
     feed: DataFrame,
     run_events: DataFrame,
@@ -499,9 +522,8 @@ def replay(
     """Replay feed runs passing their checks and steward actions in time order.
 
     At equal instants a run comes before actions. Approvals only set approval columns, so they
-    are joined in at the end (a row takes its run's first approval); rollbacks change which rows
-    are current, so the runs between two rollbacks are applied in one pass, then the rollback,
-    each step written out as a table. Spark's driver only sees the list of effective rollbacks.
+    are joined in at the end (a row takes its run's first approval). The number of Spark jobs
+    doesn't depend on the number of rollbacks, whose list is all that Spark's driver sees.
     """
     spark = feed.sparkSession
     checkpoint_root(spark)
@@ -524,28 +546,21 @@ def replay(
         .collect()
     )
 
-    dim = empty_dimension(spark)
-    audits: list[DataFrame] = []
-    closed = dim.select(KEY, "borough", F.col("effective_to").alias("closed_at"))
-    rolled_back: list[str] = []
-    lower = None
-    for step in [*rollbacks, None]:
-        segment = applied_cands
-        if lower is not None:
-            segment = segment.where(F.col("instant") > F.timestamp_micros(F.lit(lower)))
-        if step is not None:
-            segment = segment.where(F.col("instant") <= F.timestamp_micros(F.lit(step["acted_us"])))
-        classified = classify(dim, segment)
-        audits.append(classified)
-        dim = dimension_after(dim, classified, actor)
-        if step is not None:
-            # The dimension after a rollback is the base of everything that follows: cut here.
-            marked = materialize(rollback_rows(dim, step["run_id"], rolled_back, "__closed"), "scd2_replay/dimension")
-            dim = marked.select(*DIM_COLUMNS)
-            closed_at = F.timestamp_micros(F.lit(step["acted_us"])).alias("closed_at")
-            closed = closed.unionByName(marked.where("__closed").select(KEY, "borough", closed_at))
-            rolled_back.append(step["run_id"])
-            lower = step["acted_us"]
+    # Without rollbacks one window pass gives all. A rollback matters only to keys for which a run that
+    # was rolled back made a version; their events are folded one by one.
+    classified = classify(empty_dimension(spark), applied_cands)
+    folded = None
+    closed = spark.createDataFrame([], f"{KEY} long, borough string, closed_at timestamp")
+    if rollbacks:
+        undone = sorted({row["run_id"] for row in rollbacks})
+        touched = materialize(classified.where(F.col("__creates") & F.col("source_run_id").isin(undone)).select(KEY).distinct(), "scd2_replay/touched")
+        folded = fold_history(applied_cands.join(touched, KEY, "left_semi"), [(row["acted_us"], row["run_id"]) for row in rollbacks], KEY)
+        folded = materialize(folded, "scd2_replay/folded")
+        classified = classified.join(touched, KEY, "left_anti")
+        closed = folded.select(KEY, F.inline("history.closed")).select(KEY, "borough", F.timestamp_micros("at").alias("closed_at"))
+    dim = dimension_after(empty_dimension(spark), classified, actor)
+    if folded:
+        dim = dim.unionByName(folded_versions(folded, actor))
 
     approvals = effective.where(F.col("action") == "APPROVE")
     first_approval = approvals.groupBy(F.col("run_id").alias("source_run_id")).agg(
@@ -562,9 +577,9 @@ def replay(
     ).select(*DIM_COLUMNS)
 
     def assemble_audit() -> DataFrame:
-        audit = change_audit(audits[0], actor)
-        for classified in audits[1:]:
-            audit = audit.unionByName(change_audit(classified, actor))
+        audit = change_audit(classified, actor)
+        if folded:
+            audit = audit.unionByName(folded_changes(folded, actor))
         return audit.unionByName(rollback_audit_rows(effective.where(F.col("action") == "ROLLBACK")))
 
     return DimensionState(
