@@ -57,18 +57,41 @@ def transition_counts(strings: list[bytes]) -> np.ndarray:
     return np.bincount(pairs[inside], minlength=STATES * STATES)
 
 
-def log_ratio(random: np.ndarray, ordinary: np.ndarray, prior: float = 10.0) -> np.ndarray:
+#: Lower case, upper case, digits and signs, and how often one follows another in ordinary names, paths
+#: and numbers. Prose shows too few of these to learn it from.
+CLASS = np.repeat([0, 1, 2, 3], [26, 26, 10, STATES - 62])
+USUAL_CLASSES = np.array([[0.86, 0.06, 0.02, 0.06], [0.55, 0.38, 0.02, 0.05], [0.04, 0.04, 0.77, 0.15], [0.45, 0.15, 0.20, 0.20]])
+
+
+def log_ratio(random: np.ndarray, ordinary: np.ndarray, prior: float = 20.0) -> np.ndarray:
     """Log-likelihood ratio of every transition.
 
-    The ordinary model falls back on how frequent the second character is, by ``prior`` counts.
-    Labelled secrets show only some formats, so uniformly random characters are half of the random
-    model.
+    Both models fall back on how frequent the second character is, by ``prior`` counts, and that on
+    all being alike. The ordinary model learns which letter follows which without regard to case, as
+    names are made of words. What kind of character follows another comes half from
+    ``USUAL_CLASSES``, and a sign mostly repeats itself or stands alone. Labelled secrets show only some
+    formats, so uniformly random characters are half of the random model.
     """
-    models = []
-    for counts in (random.reshape(STATES, -1), ordinary.reshape(STATES, -1)):
-        frequency = (counts.sum(axis=0) + 1) / (counts.sum() + STATES)
-        models.append((counts + prior * frequency) / (counts.sum(axis=1, keepdims=True) + prior))
-    return np.log(0.5 * models[0] + 0.5 / STATES).ravel() - np.log(models[1]).ravel()
+
+    def smoothed(counts: np.ndarray) -> np.ndarray:
+        frequency = (counts.sum(axis=0) + prior / len(counts)) / (counts.sum() + prior)
+        return (counts + prior * frequency) / (counts.sum(axis=1, keepdims=True) + prior)
+
+    random, ordinary = random.reshape(STATES, -1), ordinary.reshape(STATES, -1)
+    letters = smoothed(ordinary[:52, :52].reshape(2, 26, 2, 26).sum(axis=(0, 2)))
+    starts = letters.mean(axis=0)
+    inside = np.zeros((STATES, STATES))  # the chance of a character, given its kind and the one before
+    inside[:52, :52] = np.tile(letters, (2, 2))
+    inside[52:, :52] = np.tile(starts, 2)
+    inside[:26, 26:52] = starts  # a capital after a small letter begins a word
+    inside[:, 52:62] = 0.1
+    inside[:, 62:] = 1 / (STATES - 62)
+    inside[62:, 62:] = 0.1 / (STATES - 62) + 0.9 * np.eye(STATES - 62)
+    kinds = np.zeros((4, 4))
+    np.add.at(kinds, (CLASS[:, None], CLASS), ordinary)
+    learned = (kinds + USUAL_CLASSES) / (kinds.sum(axis=1, keepdims=True) + 1)
+    usual = inside * (0.5 * learned + 0.5 * USUAL_CLASSES)[CLASS[:, None], CLASS]
+    return np.log(0.5 * smoothed(random) + 0.5 / STATES).ravel() - np.log(usual).ravel()
 
 
 def train(docs: DataFrame, text_col: str = "text", sample_docs: int = 20_000) -> np.ndarray:
@@ -80,7 +103,7 @@ def train(docs: DataFrame, text_col: str = "text", sample_docs: int = 20_000) ->
     text = F.col(f"`{text_col}`")
     texts = docs.where(text.isNotNull()).select(text.alias("text"))
     share = min(1.0, sample_docs / max(1, texts.count()))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(2**62)) < int(share * 2**62) + 1)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros((2, STATES * STATES), np.int64)
@@ -104,11 +127,15 @@ def train(docs: DataFrame, text_col: str = "text", sample_docs: int = 20_000) ->
 
 
 def random_spans(data: bytes, taken: list[Span], ratios: np.ndarray, threshold: float) -> list[Span]:
-    """Runs of at least 16 characters that the random model explains better, outside ``taken``."""
-    found = []
+    """Runs of at least 16 characters that the random model explains better, outside ``taken``, which
+    comes by start."""
+    found, passed, reach = [], 0, 0
     for match in RUN.finditer(data):
+        while passed < len(taken) and taken[passed][0] < match.end():
+            reach = max(reach, taken[passed][1])
+            passed += 1
         codes = CODES[np.frombuffer(match[0], np.uint8)]
-        if ratios[codes[:-1] * STATES + codes[1:]].mean() >= threshold and not any(start < match.end() and match.start() < end for start, end, _ in taken):
+        if reach <= match.start() and ratios[codes[:-1] * STATES + codes[1:]].mean() >= threshold:
             found.append((match.start(), match.end(), 3))
     return found
 
@@ -125,7 +152,7 @@ def in_code_points(data: bytes, spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{chars[start]}:{chars[end]}" for start, end, kind in spans)
 
 
-def find_secrets(docs: DataFrame, ratios: np.ndarray, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, ratios: np.ndarray, text_col: str = "text", threshold: float = 1.3) -> DataFrame:
     """``docs`` with what was found in each whole text.
 
     ``n_assign``, ``n_access`` and ``n_hex`` count the known formats, ``n_random`` the runs that
