@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from lakeward.llm.columns import unused
 
 FEATURES = 4096
+#: Texts whose trigrams are counted at once; a text beyond the bytes is handled alone.
+BLOCK_ROWS, BLOCK_BYTES = 256, 1_000_000
 SIZE_CLASSES = FEATURES.bit_length()
 #: Texts with fewer than 64 different trigrams say too little to be held to the likeness of known
 #: ones. They need only share what they would by chance with a text that has all features alike.
@@ -53,7 +55,7 @@ def trigram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
-        last = min(first + 1024, max(first + 1, int(np.searchsorted(offsets, offsets[first] + 4_000_000, "right")) - 1))
+        last = min(first + BLOCK_ROWS, max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1))
         lengths = np.diff(offsets[first : last + 1])
         row = np.repeat(np.arange(last - first, dtype=np.int64), lengths)
         folded = np.full(int(lengths.sum()) + last - first + 1, 32, np.uint32)
