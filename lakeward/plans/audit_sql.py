@@ -62,3 +62,14 @@ SELECT h.table_name, h.operation, count(*)::BIGINT AS commits, min(commit_ts) AS
        (any_value(t.max_version) + 1 - any_value(t.versions))::BIGINT AS version_gaps
 FROM table_history h JOIN t USING (table_name) GROUP BY h.table_name, h.operation
 """
+
+OVERDUE_RUNS = """
+WITH s AS (SELECT run_id, min(event_at) AS started_at FROM run_events WHERE event_type = 'STARTED' GROUP BY run_id),
+named AS (
+  SELECT s.run_id, min(e.job_name) AS job_name, any_value(s.started_at) AS started_at, any_value(s.started_at) + INTERVAL 24 HOUR AS deadline
+  FROM s JOIN run_events e ON e.run_id = s.run_id AND e.event_type = 'STARTED' AND e.event_at = s.started_at GROUP BY s.run_id
+)
+SELECT * FROM named
+WHERE deadline < (SELECT max(event_at) FROM run_events)
+  AND NOT EXISTS (FROM run_events e WHERE e.run_id = named.run_id AND e.event_type IN ('SUCCEEDED', 'FAILED') AND e.event_at <= deadline)
+"""

@@ -1,4 +1,4 @@
-"""Streaming queries over the trip and zone-feed tables.
+"""Streaming queries over the trip, zone-feed and run-event tables.
 
 Each query starts its stream on the table's files, runs it until the available input is
 consumed (``availableNow``), and returns the sink read back as a batch DataFrame. Sinks and
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakeward.plans import taxi
 from lakeward.plans.matching import golden_zone_master
 from lakeward.plans.tables import stream_source, table_path
+from lakeward.streaming import runs as run_streams
 from lakeward.streaming import trips as trip_streams
 from lakeward.streaming import zone_feed as feed_streams
 from lakeward.streaming.sinks import latest_per_group
@@ -102,3 +103,11 @@ def stream_zone_feed_dq(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "stream_zone_feed_dq")
     feed_streams.start_feed_dq(_feed(spark, tables_dir), f"{folder}/changelog", f"{folder}/checkpoint").awaitTermination()
     return feed_streams.feed_dq_from_changelog(spark, f"{folder}/changelog")
+
+
+def stream_overdue_runs(spark: SparkSession, tables_dir: str, max_hours: float = 24) -> DataFrame:
+    """Runs that reported no outcome within ``max_hours``, each alerted once while run events stream in."""
+    folder = new_run_folder(spark, "stream_overdue_runs")
+    events = spark.readStream.schema(run_streams.EVENT_SCHEMA).parquet(stream_source(table_path(tables_dir, "run_events")))
+    run_streams.start_overdue_alerts(events, folder, f"{folder}/checkpoint", max_hours).awaitTermination()
+    return run_streams.overdue_runs(spark, folder)
