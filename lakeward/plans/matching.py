@@ -21,6 +21,7 @@ from lakeward.operators.matching import (
     steward_queue,
     within_length_gap,
 )
+from lakeward.operators.match_weights import agreement_patterns, learn_weights
 from lakeward.plans import taxi
 from lakeward.plans.lake import zone_lookup
 
@@ -30,6 +31,8 @@ PAIR_COLUMNS = (
     "id_a", "id_b", "zone_a", "zone_b", "borough", "name_similarity",
     "token_a", "token_b", "token_match", "match_confidence", "decision",
 )
+#: The start and end of a name's longest word, its length, and the kind of zone.
+WEIGHED_FEATURES = ("word_start", "word_end", "name_length", "service_zone")
 QUEUE_COLUMNS = ("id_a", "id_b", "zone_a", "zone_b", "borough", "name_similarity", "match_confidence", "decision")
 
 
@@ -294,3 +297,29 @@ def auto_merge_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("label").alias("cluster_id"),
         F.col("cluster_size").cast("long").alias("cluster_size"),
     )
+
+
+def name_features(keyed: DataFrame) -> DataFrame:
+    """Keyed zone rows with the features that learned weights compare; empty names have no name features."""
+    words = F.split("zone_norm", " ")
+    longest = F.array_max(F.transform(words, lambda word: F.struct(F.length(word).alias("size"), word.alias("word"))))["word"]
+    named = F.col("zone_norm") != ""
+    return keyed.withColumns({
+        "word_start": F.when(named, F.left(longest, F.lit(3))),
+        "word_end": F.when(named, F.right(longest, F.lit(3))),
+        "name_length": F.when(named, F.length("zone_norm")),
+    })
+
+
+def learned_match_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What agreement and disagreement in each feature say about two zones of a borough being the same.
+
+    Weights are bits of evidence, learned from all pairs of the lookup. ``match_rate`` and
+    ``other_rate`` are how often matches and other pairs agree, ``match_share`` is the share of matches.
+    """
+    rows = name_features(zone_match_keys(spark, tables_dir))
+    learned = learn_weights(agreement_patterns(rows, "borough_norm", WEIGHED_FEATURES), WEIGHED_FEATURES)
+    return spark.createDataFrame(
+        [(name, learned.m[at], learned.u[at], learned.agreeing(at), learned.differing(at), learned.matches) for at, name in enumerate(learned.features)],
+        "feature string, match_rate double, other_rate double, agreement_weight double, difference_weight double, match_share double",
+    )
