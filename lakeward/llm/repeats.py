@@ -5,9 +5,10 @@ suffixes are needed to find all repeated strings of a given length: in each stri
 word with the lowest hash is its anchor, so equal strings have equal anchors, and one anchor serves
 about twenty overlapping strings. The suffixes that start at anchors, with the bytes around them,
 are dealt to ranges of their leading bytes. Splitters come from a sample; leading bytes that are so
-common that they equal several splitters are spread over the ranges between them. Each range is sorted by
-leading bytes, then its recurring part by the strings around the anchors. Strings whose leading
-bytes were spread over several ranges are compared once more across them.
+common that they equal several splitters are spread over the ranges between them. Each range orders
+its suffixes, and then the strings around the anchors that may recur, by a multikey sort: by their
+first eight bytes, and by the next eight only where those tie. Equal strings are then neighbours. Strings
+whose leading bytes were spread over several ranges are compared once more across them.
 """
 
 from __future__ import annotations
@@ -177,12 +178,12 @@ def part_hash(sums: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
     return (value ^ (value >> np.uint64(31))) * MIX
 
 
-def suffix_hashes(rows: Suffixes, length: int) -> np.ndarray:
-    """Three hashes of every suffix, a row each: of its leading bytes with half of a string's other
-    bytes behind them, of those with the half before them, and of all its bytes. A shared string
-    reaches one of the halves. A half that the suffix lacks is hashed as its document."""
+def half_hashes(rows: Suffixes, length: int) -> np.ndarray:
+    """Two hashes of every suffix, a row each: of its leading bytes with half of a string's other
+    bytes behind them, and of those with the half before them. A shared string reaches one of the
+    halves. A half that the suffix lacks is hashed as its document."""
     half = (length - WORD) // 2
-    result = np.empty((3, len(rows.doc)), np.uint64)
+    result = np.empty((2, len(rows.doc)), np.uint64)
     for first in range(0, len(rows.doc), PART_ROWS):
         here = slice(first, first + PART_ROWS)
         sums, right, strings = prefix_hashes(rows.text[here]), rows.at[here].astype(np.int64), rows.strings[here].astype(np.int64)
@@ -190,19 +191,45 @@ def suffix_hashes(rows: Suffixes, length: int) -> np.ndarray:
         fits = right + WORD + half <= strings + length - 1
         result[0, here] = np.where(fits, part_hash(sums, np.where(fits, right, 0), WORD + half), own)
         result[1, here] = np.where(right >= half, part_hash(sums, np.maximum(right - half, 0), WORD + half), own)
-        result[2, here] = (sums[-1] * MIX + right.astype(np.uint64)) * MIX + strings.astype(np.uint64)
     return result
 
 
-def string_hashes(rows: Suffixes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, suffix, place among the suffix's strings) of every string."""
-    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    for first in range(0, len(rows.doc), PART_ROWS):
-        sums = prefix_hashes(rows.text[first : first + PART_ROWS])
-        hashes = sums[length:] - sums[:-length] * np.uint64(pow(int(MIX), length, 2**64))
-        row, offset = np.nonzero(np.arange(len(hashes)) < rows.strings[first : first + PART_ROWS, None])
-        found.append((hashes[offset, row], row + first, offset))
-    return tuple(map(np.concatenate, zip(*found, strict=True)))
+def words_at(text: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place of ``text``, read row by row, as numbers that sort like them."""
+    if not len(places):
+        return np.zeros(0, np.uint64)
+    words = np.ndarray((text.size - WORD + 1,), ">u8", text, strides=(1,))
+    return words[places].astype(np.uint64)
+
+
+def multikey_sort(text: np.ndarray, places: np.ndarray, size: int, kinds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the strings of ``size`` bytes that start at ``places`` of ``text``; strings of
+    different ``kinds`` differ. Equal strings keep their order.
+
+    The second result has, for each string in that order, where the first one equal to it stands.
+    Eight bytes are compared at a time, and only strings that tie so far are looked at again.
+    """
+    order, equal_from, tied = np.arange(len(places)), np.zeros(len(places), np.int64), np.arange(len(places))
+    for step in [*([] if kinds is None else [None]), *range(0, size - WORD, WORD), size - WORD]:
+        if not len(tied):
+            break
+        strings, group = order[tied], equal_from[tied]
+        keys = kinds[strings] if step is None else words_at(text, places[strings] + step)
+        by_key = np.lexsort((keys, group)) if group[-1] else np.argsort(keys, kind="stable")
+        order[tied], keys = strings[by_key], keys[by_key]
+        first = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]) | (keys[1:] != keys[:-1])])
+        sizes = np.diff(np.r_[first, len(tied)])
+        equal_from[tied] = np.repeat(tied[first], sizes)
+        tied = tied[np.repeat(sizes > 1, sizes)]
+    return order, equal_from
+
+
+def string_hashes(text: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    hashes = np.zeros(len(places), np.uint64)
+    for step in [*range(0, size - WORD, WORD), size - WORD]:
+        hashes = (hashes ^ words_at(text, places + step)) * MIX
+        hashes ^= hashes >> np.uint64(29)
+    return hashes
 
 
 def repeated_strings(rows: Suffixes, length: int, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -214,32 +241,35 @@ def repeated_strings(rows: Suffixes, length: int, spread: np.ndarray) -> tuple[n
     """
     found, still = [np.zeros((3, 0), np.int64)], [np.zeros((5, 0), np.int64)]
     leads = leads_of(rows)
-    # suffixes with equal leading bytes stay together; they are hashed a part at a time
+    # suffixes with equal leading bytes stay together; they are sorted a part at a time
     parts = len(leads) // PART_ROWS + 1
     part = (leads * MIX >> np.uint64(40)) % np.uint64(parts)
+    width = rows.text.shape[1]
     for number in range(parts):
         chosen = np.flatnonzero(part == number)
         chosen = chosen[np.argsort(rows.doc[chosen], kind="stable")]
         some, lead = rows.take(chosen), leads[chosen]
-        ahead, behind, whole = suffix_hashes(some, length)
         # a suffix that a smaller document has with all its strings needs no closer look; its first
         # and last string cover all bytes
-        _, first, group = np.unique(whole, return_index=True, return_inverse=True)
-        copied = some.doc > some.doc[first][group]
+        order, equal_from = multikey_sort(some.text, np.arange(len(chosen)) * width, width, some.strings)
+        copied = np.zeros(len(chosen), bool)
+        copied[order] = some.doc[order] > some.doc[order[equal_from]]
         copies = some.take(copied)
         found += [np.vstack([copies.doc, copies.part, copies.start + more]) for more in (0, copies.strings.astype(np.int64) - 1)]
-        some, lead, ahead, behind = some.take(~copied), lead[~copied], ahead[~copied], behind[~copied]
+        some, lead = some.take(~copied), lead[~copied]
+        ahead, behind = half_hashes(some, length)
         keep = np.isin(lead, spread) | shared_by_documents(ahead, some.doc) | shared_by_documents(behind, some.doc)
         some, lead = some.take(keep), lead[keep]
-        keys, row, offset = string_hashes(some, length)
-        order = np.argsort(keys, kind="stable")
-        keys, row, offset = keys[order], row[order], offset[order]
+        row = np.repeat(np.arange(len(lead)), some.strings)
+        offset = np.arange(len(row)) - np.repeat(np.cumsum(some.strings, dtype=np.int64) - some.strings, some.strings)
+        order, equal_from = multikey_sort(some.text, row * width + offset, length)
+        row, offset = row[order], offset[order]
         docs, places = some.doc[row], np.vstack([some.doc[row], some.part[row], some.start[row] + offset])
-        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-        repeats = docs > np.repeat(docs[first], np.diff(np.r_[first, len(keys)]))
+        repeats = docs > docs[equal_from]
         found.append(places[:, repeats])
         left = ~repeats & np.isin(lead, spread)[row]
-        still.append(np.vstack([keys[left].view(np.int64), lead[row[left]].view(np.int64), places[:, left]]))
+        keys = string_hashes(some.text, row[left] * width + offset[left], length)
+        still.append(np.vstack([keys.view(np.int64), lead[row[left]].view(np.int64), places[:, left]]))
     return joined(np.hstack(found), length), np.hstack(still)
 
 
