@@ -24,6 +24,7 @@ from lakeward.operators.matching import (
 from lakeward.operators.match_weights import agreement_patterns, learn_weights
 from lakeward.plans import taxi
 from lakeward.plans.lake import zone_lookup
+from lakeward.workspace import materialize
 
 DEFAULT_CTX = RunContext(job_name="mdm_matching_dedup")
 SURVIVORSHIP_RULE = "min(location_id) per match_key"
@@ -281,16 +282,21 @@ def match_decisions_by_borough(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def links_to_smallest(keyed: DataFrame, *group: str) -> DataFrame:
+    """Links ``src``, ``dst`` that hold each group of zones together: from its smallest id to every other one."""
+    zones = keyed.where("LocationID is not null")
+    smallest = zones.groupBy(*group).agg(F.min("LocationID").alias("src"))
+    return zones.join(smallest, list(group)).where("src < LocationID").select("src", F.col("LocationID").alias("dst"))
+
+
 def auto_merge_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones linked by chains of auto-merge decisions, each cluster named by its smallest id."""
     keyed = zone_match_keys(spark, tables_dir)
     nodes = keyed.where(F.col("LocationID").isNotNull()).select(F.col("LocationID").alias("node"))
     differing = different_name_pairs(keyed, taxi.HIGH_CONFIDENCE).select(F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
     # zones of one name hang together through the smallest of them
-    named = keyed.where("zone_norm <> '' and borough_norm is not null and LocationID is not null")
-    smallest = named.groupBy("borough_norm", "zone_norm").agg(F.min("LocationID").alias("src"))
-    equal = named.join(smallest, ["borough_norm", "zone_norm"]).where("src < LocationID").select("src", F.col("LocationID").alias("dst"))
-    labels = connected_components(nodes, differing.unionByName(equal))
+    equal = links_to_smallest(keyed.where("zone_norm <> '' and borough_norm is not null"), "borough_norm", "zone_norm")
+    labels = materialize(connected_components(nodes, differing.unionByName(equal)), "auto_merge_clusters")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("location_id"),
