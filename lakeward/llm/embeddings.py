@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.llm.components import connected_components
 from lakeward.llm.language import spherical_kmeans
+from lakeward.operators.components import connected_components
 from lakeward.workspace import materialize
 
 TILE_ROWS = 2048

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.llm.columns import unused
-from lakeward.llm.components import connected_components
+from lakeward.operators.components import connected_components
 from lakeward.workspace import materialize
 
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
