@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.plans import taxi
+from lakeward.plans.dimension import DEFAULT_CTX as DIMENSION_CTX
 from lakeward.plans.matching import golden_zone_master
 from lakeward.plans.tables import stream_source, table_path
 from lakeward.streaming import runs as run_streams
 from lakeward.streaming import trips as trip_streams
+from lakeward.streaming import zone_dimension as dimension_streams
 from lakeward.streaming import zone_feed as feed_streams
 from lakeward.streaming.sinks import latest_per_group
 from lakeward.workspace import new_run_folder
@@ -105,9 +107,20 @@ def stream_zone_feed_dq(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_streams.feed_dq_from_changelog(spark, f"{folder}/changelog")
 
 
+def stream_zone_dimension(spark: SparkSession, tables_dir: str, actor: str = DIMENSION_CTX.actor) -> DataFrame:
+    """The type 2 zone dimension, kept from staged zone rows and run events as they stream in."""
+    folder = new_run_folder(spark, "stream_zone_dimension")
+    events = _events(spark, tables_dir)
+    dimension_streams.start_zone_dimension(_feed(spark, tables_dir), events, folder, f"{folder}/checkpoint", actor).awaitTermination()
+    return dimension_streams.streamed_dimension(spark, folder)
+
+
+def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.readStream.schema(run_streams.EVENT_SCHEMA).parquet(stream_source(table_path(tables_dir, "run_events")))
+
+
 def stream_overdue_runs(spark: SparkSession, tables_dir: str, max_hours: float = 24) -> DataFrame:
     """Runs that reported no outcome within ``max_hours``, each alerted once while run events stream in."""
     folder = new_run_folder(spark, "stream_overdue_runs")
-    events = spark.readStream.schema(run_streams.EVENT_SCHEMA).parquet(stream_source(table_path(tables_dir, "run_events")))
-    run_streams.start_overdue_alerts(events, folder, f"{folder}/checkpoint", max_hours).awaitTermination()
+    run_streams.start_overdue_alerts(_events(spark, tables_dir), folder, f"{folder}/checkpoint", max_hours).awaitTermination()
     return run_streams.overdue_runs(spark, folder)

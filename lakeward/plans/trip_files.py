@@ -13,7 +13,6 @@ import json
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
@@ -21,7 +20,7 @@ from pyspark.sql.types import DateType, StringType, StructType
 from lakeward.context import RunContext
 from lakeward.operators.prepare import DROPOFF_CANDIDATES, PICKUP_CANDIDATES, standardize_timestamps, validate_trips
 from lakeward.plans import taxi
-from lakeward.sources.files import write_partitioned, write_table
+from lakeward.sources.files import read_if_written, write_partitioned, write_table
 
 DEFAULT_CTX = RunContext(job_name="load_trip_files")
 RECORD_SCHEMA = "file string, status string, reason string, load string, run_id string, loaded_at timestamp"
@@ -63,12 +62,7 @@ class TripFileTable:
 
     def record(self) -> DataFrame:
         """One row per file and load that took or rejected it."""
-        try:
-            return self.spark.read.schema(RECORD_SCHEMA).parquet(self.record_path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], RECORD_SCHEMA)
+        return read_if_written(self.spark, self.record_path, RECORD_SCHEMA)
 
     def load(self, files: Iterable[str], ctx: RunContext = DEFAULT_CTX) -> DataFrame:
         """Load those of the Parquet ``files`` (or folders) that aren't loaded yet; returns their rows of the record.
