@@ -56,12 +56,15 @@ def published_months(daily: DataFrame, min_rate: float) -> DataFrame:
 def published_curated_trips(
     spark: SparkSession, tables_dir: str, min_rate: float = taxi.MIN_PASS_RATE, ctx: RunContext = DEFAULT_CTX
 ) -> DataFrame:
-    """Curated trips that pass every rule, of the months that are published."""
+    """Curated trips that pass every rule, of the months that are published.
+
+    The months go to every task. Dealing the trips out by month would put each month in one task.
+    """
     curated = enrich_curated_trips(spark, tables_dir, ctx)
     flagged, _ = taxi.flag_trips(curated)
     months = published_months(daily_layer_counts(spark, tables_dir), min_rate)
     passing = flagged.where("dq_pass").select(*curated.columns)
-    return passing.join(months, F.trunc(passing["pickup_date"], "month") == months["month"], "left_semi")
+    return passing.join(F.broadcast(months), F.trunc(passing["pickup_date"], "month") == months["month"], "left_semi")
 
 
 def trip_layer_reconciliation(spark: SparkSession, tables_dir: str, min_rate: float = taxi.MIN_PASS_RATE) -> DataFrame:

@@ -79,6 +79,17 @@ def test_months_build_on_each_other(spark, sf0001, scratch_dir, monkeypatch):
     assert outcomes == {"STARTED": len(reports) + 3, "SUCCEEDED": len(reports) + 1, "FAILED": 2}
 
 
+def test_published_trips_are_not_dealt_out_by_month(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = publishing.published_curated_trips(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    (join,) = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert "BroadcastHashJoin" in join
+
+
 @pytest.fixture(scope="module")
 def history(spark):
     """Four runs over twenty zones, one of them with a repeated key, and steward actions in between."""
