@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from lakeward.operators import matching as operators
 from lakeward.operators.matching import max_length_gap, similar_names
 from lakeward.plans import matching
 
@@ -60,3 +61,14 @@ def test_few_names_are_compared(spark):
     names = {"".join(chosen.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ ") for _ in range(chosen.randrange(8, 20))) for _ in range(2000)}
     table = spark.createDataFrame([("B", name) for name in names], "block string, name string")
     assert similar_names(table, max_length_gap(0.8)).count() < len(names) ** 2 / 2 / 20
+
+
+def test_bigrams_of_long_names_are_shared_by_many_tasks_without_the_names(spark, monkeypatch):
+    monkeypatch.setattr(operators, "BIGRAMS_PER_TASK", 50)
+    chosen = random.Random(14)
+    names = ["".join(chosen.choice("ABCDEFGH") for _ in range(500)) for _ in range(4)]
+    table = spark.createDataFrame([("B", name) for name in names + [names[0][1:]]], "block string, name string")
+    found = similar_names(table, max_length_gap(0.8))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(row["name_a"], row["name_b"]) for row in found.collect()} >= {tuple(sorted((names[0], names[0][1:])))}
+    assert "RepartitionByExpression [key" in plan and f"], {(4 * 499 + 498) // 50}" in plan and "Window" not in plan
