@@ -16,6 +16,8 @@ from lakeward.workspace import materialize
 RECORD_BYTES = 16
 #: Copies of one row that a task writes out, and partitions in which the buckets' orders are drawn.
 COPIES_AT_ONCE, ORDER_PARTITIONS = 10_000, 4096
+#: Up to so many repeated rows, their hashes go to every task, and no other row is shuffled to find them.
+REPEATS_TO_SEND = 1_000_000
 
 
 def highest_draw(key: Column, shards: int) -> Column:
@@ -36,8 +38,11 @@ def numbered_copies(records: DataFrame) -> DataFrame:
     no task holds all copies of one row.
     """
     again = materialize(records.groupBy("_draw").count().where("count > 1").select("_draw"), "sharding")
-    if again.isEmpty():
+    repeats = again.count()
+    if not repeats:
         return records
+    if repeats <= REPEATS_TO_SEND:
+        again = F.broadcast(again)
     counted = records.join(again, "_draw", "left_semi").groupBy("_shard", "_draw", "_bytes", "_record").agg(F.count("*").alias("n"))
     counted = materialize(counted, "sharding")
     parts = counted.withColumn("first", F.explode(F.sequence(F.lit(1).cast("long"), "n", F.lit(COPIES_AT_ONCE).cast("long")))).repartition("_draw", "first")
