@@ -8,7 +8,7 @@ take over the files, the passing ones only after the quality gate.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +25,12 @@ from lakeward.plans.lake import curated_layer, zone_lookup
 from lakeward.plans.matching import golden_zone_master
 from lakeward.plans.tables import load
 from lakeward.plans.workflows import record_event, recorded_run
-from lakeward.sources.files import write_csv_report, write_table
+from lakeward.sources.files import write_csv_report, write_partitioned, write_table
 from lakeward.sources.versioned import Part, VersionedTable
 from lakeward.workspace import materialize, new_run_folder
 
 DEFAULT_CTX = RunContext(job_name="monthly_trip_load", actor="lake_scheduler")
+MONTH = "__month"
 REPORT_SCHEMA = "load_month date, total_rows long, passed_rows long, failed_rows long, pass_rate double, dq_ok boolean, curated_rows long"
 
 
@@ -122,8 +123,13 @@ def months_of(trips: DataFrame) -> list[date]:
 
 
 def load_all_months(spark: SparkSession, tables_dir: str, lake: TripLake, min_rate: float, ctx: RunContext) -> list[dict]:
+    """Load every month, oldest first. Trips are dealt out by month once, so that no run scans those of other months."""
     sources = sources_of(spark, tables_dir)
-    return [lake.load_month(sources, month, ctx, min_rate) for month in months_of(sources.trips)]
+    folder = new_run_folder(spark, "trips_by_month")
+    pickup = F.col("tpep_pickup_datetime")
+    write_partitioned(sources.trips.where(pickup.isNotNull()).withColumn(MONTH, F.date_format(utc_date(pickup), "yyyy-MM")), folder, [MONTH])
+    trips_in = lambda month: spark.read.schema(sources.trips.schema).parquet(f"{folder}/{MONTH}={month:%Y-%m}")
+    return [lake.load_month(replace(sources, trips=trips_in(month)), month, ctx, min_rate) for month in months_of(sources.trips)]
 
 
 def monthly_lake_loads(

@@ -79,6 +79,16 @@ def test_months_build_on_each_other(spark, sf0001, scratch_dir, monkeypatch):
     assert outcomes == {"STARTED": len(reports) + 3, "SUCCEEDED": len(reports) + 1, "FAILED": 2}
 
 
+def test_a_monthly_run_reads_only_its_month(spark, sf0001, scratch_dir, monkeypatch):
+    read = {}
+    monkeypatch.setattr(monthly.TripLake, "load_month", lambda self, sources, month, *_: read.update({month: sources.trips}))
+    monthly.load_all_months(spark, sf0001, monthly.TripLake(spark, f"{scratch_dir}/lake"), 0.98, monthly.DEFAULT_CTX)
+    start = F.trunc("tpep_pickup_datetime", "month")
+    assert len(read) > 1
+    for month, trips in read.items():
+        assert [row[0] for row in trips.select(start).distinct().collect()] == [month]
+
+
 def test_published_trips_are_not_dealt_out_by_month(spark, sf0001):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
