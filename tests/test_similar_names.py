@@ -72,3 +72,11 @@ def test_bigrams_of_long_names_are_shared_by_many_tasks_without_the_names(spark,
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert {(row["name_a"], row["name_b"]) for row in found.collect()} >= {tuple(sorted((names[0], names[0][1:])))}
     assert "RepartitionByExpression [key" in plan and f"], {(4 * 499 + 498) // 50}" in plan and "Window" not in plan
+
+
+def test_bigrams_are_not_sent_to_every_task(spark):
+    table = spark.createDataFrame([("B", name) for name in ("HARBOUR HILL", "HARBOR HILL", "MILL LANE")], "block string, name string")
+    found = similar_names(table, max_length_gap(0.8))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [met" in plan and "BroadcastHashJoin [met" not in plan
+    assert ("HARBOR HILL", "HARBOUR HILL") in {(row["name_a"], row["name_b"]) for row in found.collect()}
