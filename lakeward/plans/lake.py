@@ -25,6 +25,8 @@ PERIOD_START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 PERIOD_END = datetime(2024, 4, 1, tzinfo=timezone.utc)
 # Dates re-validated by the backfill query when none are given.
 DEFAULT_BACKFILL_DATES = (date(2024, 1, 15), date(2024, 2, 29), date(2024, 3, 31))
+#: A task that looks for equal trips keeps its rows in memory, so their number decides how many tasks share them.
+TRIPS_PER_TASK = 500_000
 
 
 def zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,6 +134,13 @@ def daily_zone_demand(spark: SparkSession, tables_dir: str, ctx: RunContext = DE
     )
 
 
+def _equal_trips_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw yellow trips with equal rows in one partition, in more partitions the more trips there are."""
+    raw = load(spark, tables_dir, "yellow_trips")
+    tasks = max(spark.sparkContext.defaultParallelism, -(-raw.count() // TRIPS_PER_TASK))
+    return raw.repartition(tasks, *raw.columns)
+
+
 def trip_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw trip row delivered more than once, with its number of copies."""
     raw = load(spark, tables_dir, "yellow_trips")
@@ -144,7 +153,7 @@ def trip_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw yellow trips with exact repeats collapsed to one copy (NULL equals NULL)."""
-    return load(spark, tables_dir, "yellow_trips").dropDuplicates()
+    return _equal_trips_together(spark, tables_dir).dropDuplicates()
 
 
 def out_of_period_trips(
