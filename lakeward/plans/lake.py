@@ -143,7 +143,7 @@ def _equal_trips_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw trip row delivered more than once, with its number of copies."""
-    raw = load(spark, tables_dir, "yellow_trips")
+    raw = _equal_trips_together(spark, tables_dir)
     return (
         raw.groupBy(*raw.columns)
         .agg(F.count(F.lit(1)).alias("copies"))

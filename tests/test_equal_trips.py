@@ -27,3 +27,9 @@ def test_one_copy_of_each_trip_is_kept(spark, tables):
     kept = lake.dedupe_trips(spark, tables)
     assert kept.rdd.getNumPartitions() == DIFFERENT * 5 // 4 // 2
     assert sorted(row["fare_amount"] for row in kept.collect()) == [float(k) for k in range(DIFFERENT)]
+
+
+def test_copies_are_counted(spark, tables):
+    repeated = lake.trip_duplicates(spark, tables)
+    assert repeated.rdd.getNumPartitions() == DIFFERENT * 5 // 4 // 2
+    assert sorted((row["fare_amount"], row["copies"]) for row in repeated.collect()) == [(float(k), 2) for k in range(0, DIFFERENT, 4)]
