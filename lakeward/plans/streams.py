@@ -24,8 +24,13 @@ from lakeward.workspace import new_run_folder
 VALIDATED_EXTRA = "pickup_ts timestamp, dropoff_ts timestamp, pickup_date date, governance_zone string, ingested_at timestamp, source_system string"
 
 
-def _trips(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return trip_streams.trip_stream(spark, stream_source(table_path(tables_dir, "yellow_trips")), taxi.YELLOW_SCHEMA, max_files_per_trigger)
+#: A task sorts its share of a micro-batch by pickup date, in memory, so a long backlog is taken in parts of this size.
+VALIDATION_BATCH_BYTES = 256 << 20
+
+
+def _trips(spark: SparkSession, tables_dir: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    source = stream_source(table_path(tables_dir, "yellow_trips"))
+    return trip_streams.trip_stream(spark, source, taxi.YELLOW_SCHEMA, max_bytes_per_trigger=max_bytes_per_trigger)
 
 
 def validated_sink_schema() -> str:
@@ -35,7 +40,7 @@ def validated_sink_schema() -> str:
 def stream_validate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated layer kept current from the raw trip files as a stream."""
     folder = new_run_folder(spark, "stream_validate_trips")
-    trip_streams.start_validation(_trips(spark, tables_dir), f"{folder}/validated", f"{folder}/checkpoint").awaitTermination()
+    trip_streams.start_validation(_trips(spark, tables_dir, VALIDATION_BATCH_BYTES), f"{folder}/validated", f"{folder}/checkpoint").awaitTermination()
     return spark.read.schema(validated_sink_schema()).parquet(f"{folder}/validated")
 
 

@@ -18,11 +18,15 @@ AVAILABLE_NOW = {"availableNow": True}
 STREAM_CTX = RunContext(job_name="stream_validate_trips")
 
 
-def trip_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw trip files under ``path`` as a stream with a declared schema."""
+def trip_stream(
+    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Raw trip files under ``path`` as a stream with a declared schema; a micro-batch is limited by files or by bytes."""
     reader = spark.readStream.format("parquet").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.load(path)
 
 

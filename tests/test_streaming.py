@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lakeward.plans import quality, taxi
+from lakeward.plans import quality, streams, taxi
 from lakeward.plans.feeds import zone_feed_latest_state
 from lakeward.plans.lake import validate_yellow_trips
 from lakeward.plans.tables import load
@@ -59,6 +59,15 @@ def test_validation_stream_survives_restart(spark, sf0001, trip_parts):
     assert multiset(spark.read.parquet(sink), cols) == multiset(validate_yellow_trips(spark, sf0001), cols)
 
 
+def test_backlog_is_validated_in_parts(spark, sf0001, trip_parts, monkeypatch):
+    folders, base = trip_parts
+    arrive(folders, f"{base}/yellow_trips.parquet", PARTS)
+    monkeypatch.setattr(streams, "VALIDATION_BATCH_BYTES", 1)
+    found = streams.stream_validate_trips(spark, base)
+    assert found.select("ingested_at").distinct().count() == PARTS  # each micro-batch has its own time
+    assert multiset(found, taxi.YELLOW_COLUMNS) == multiset(validate_yellow_trips(spark, sf0001), taxi.YELLOW_COLUMNS)
+
+
 def test_quarantine_stream_matches_batch(spark, sf0001, trip_parts):
     folders, base = trip_parts
     landing = f"{base}/landing"
