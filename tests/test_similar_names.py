@@ -80,3 +80,10 @@ def test_bigrams_are_not_sent_to_every_task(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [met" in plan and "BroadcastHashJoin [met" not in plan
     assert ("HARBOR HILL", "HARBOUR HILL") in {(row["name_a"], row["name_b"]) for row in found.collect()}
+
+
+def test_one_rare_bigram_in_common_makes_no_pair(spark):
+    names = ("QXABCDEFGH", "QXJKLMNOPR", "QXSTUVWYZA", "QXABCDEFGK")
+    table = spark.createDataFrame([("B", name) for name in names], "block string, name string")
+    found = {(row["name_a"], row["name_b"]) for row in similar_names(table, max_length_gap(0.8)).collect()}
+    assert found == {("QXABCDEFGH", "QXABCDEFGK")}
