@@ -10,6 +10,7 @@ from lakeward.functions.text import first_token
 from lakeward.operators.matching import (
     can_index,
     candidate_pairs,
+    comparable_names,
     connected_components,
     golden_records,
     match_decision,
@@ -17,7 +18,6 @@ from lakeward.operators.matching import (
     match_keys,
     rejected_pairs,
     score_pairs,
-    similar_names,
     steward_queue,
     within_length_gap,
 )
@@ -81,13 +81,12 @@ def different_name_pairs(keyed: DataFrame, min_confidence: float, high: float =
     """The pairs of :func:`pairs_from_keys` whose names differ and reach ``min_confidence``.
 
     Names are compared once however many zones bear them, and only if they share a rare bigram (see
-    ``similar_names``). A threshold too low for that compares all pairs.
+    ``comparable_names``). A threshold too low for that compares all pairs.
     """
-    gap = max_length_gap(min_confidence)
-    if not can_index(gap):
+    if not can_index(max_length_gap(min_confidence)):
         return pairs_from_keys(keyed, high, med, min_confidence).where("zone_a <> zone_b")
     rows = keyed.where("LocationID is not null").select(F.col("borough_norm").alias("block"), F.col("zone_norm").alias("name"), F.col("LocationID").alias("id"))
-    near = similar_names(rows.select("block", "name").dropna().distinct(), gap)
+    near = comparable_names(rows.select("block", "name").dropna().distinct(), min_confidence)
     scored = match_decision(score_pairs(near, "name_a", "name_b"), high, med).where(F.col("match_confidence") >= min_confidence)
     first, second = rows.toDF("block", "name_a", "id_1"), rows.toDF("block", "name_b", "id_2")
     pairs = scored.join(first, ["block", "name_a"]).join(second, ["block", "name_b"]).where("id_1 <> id_2")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeward.operators import matching as operators
-from lakeward.operators.matching import max_length_gap, similar_names
+from lakeward.operators.matching import comparable_names, max_length_gap, similar_names
 from lakeward.plans import matching
 
 
@@ -87,3 +87,20 @@ def test_one_rare_bigram_in_common_makes_no_pair(spark):
     table = spark.createDataFrame([("B", name) for name in names], "block string, name string")
     found = {(row["name_a"], row["name_b"]) for row in similar_names(table, max_length_gap(0.8)).collect()}
     assert found == {("QXABCDEFGH", "QXABCDEFGK")}
+
+
+def test_names_that_only_resemble_each_other_are_not_held(spark):
+    # all but the last differ from each other by two letters or more, too many for a pair
+    names = [f"HARBOUR {a * 2}{b * 2}{c * 2}" for a in "ABCD" for b in "EFGH" for c in "JKLM"] + ["HARBOUR AAEEJK"]
+    table = spark.createDataFrame([("B", name) for name in names], "block string, name string")
+    found = {(row["name_a"], row["name_b"]) for row in similar_names(table, 0.1).collect()}
+    assert found == {("HARBOUR AAEEJJ", "HARBOUR AAEEJK"), ("HARBOUR AAEEJK", "HARBOUR AAEEKK")}
+
+
+def test_names_with_different_first_words_must_be_more_alike(spark):
+    names = ("NORTH HARBOUR HILL", "NORTH HARBOR HALT", "SOUTH HARBOUR HILL", "NORTH HARBOUR HALL", "FORTH HARBOUR HILL")
+    table = spark.createDataFrame([("B", name) for name in names], "block string, name string")
+    found = {frozenset((row["name_a"], row["name_b"])) for row in comparable_names(table, 0.8).collect()}
+    assert frozenset(("NORTH HARBOUR HILL", "NORTH HARBOR HALT")) in found
+    assert frozenset(("NORTH HARBOUR HILL", "FORTH HARBOUR HILL")) in found
+    assert frozenset(("NORTH HARBOR HALT", "SOUTH HARBOUR HILL")) not in found
